@@ -352,3 +352,15 @@ SELECT user_id, business_id, score, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, rank() OVER (PARTITION BY user_id ORDER BY score DESC) AS rank FROM s WHERE score IS NOT NULL)
 WHERE rank <= 1
 """
+
+
+# ---------------------------------------------------------------- popularity screening
+
+def approx_distinct_reviewers(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct reviewers per business from mergeable HLL sketches (exact for small counts).
+
+    Sketches have a fixed size, so a business holding a large share of all reviews costs one sketch per map
+    task rather than a shuffled row per distinct reviewer.
+    """
+    return common.reviews(spark, root).groupBy("business_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("reviewers_estimate"))
