@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.sources.ingest import clean_links, current_reviews, first_businesses, first_profiles
+from revlens.sources.ingest import REVIEW_COLUMNS, clean_links, current_reviews, first_businesses, first_profiles
 from revlens.sources.tables import load
 
 
+FACT_COLUMNS = [c for c in REVIEW_COLUMNS if c != "text"]
+
+
 def reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Current valid reviews (one per review_id, latest load)."""
+    """Current valid reviews (one per review_id, latest load) without their text, which is never scanned."""
+    return current_reviews(load(spark, root, "review"), FACT_COLUMNS)
+
+
+def review_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Current valid reviews with their text."""
     return current_reviews(load(spark, root, "review"))
 
 

@@ -32,13 +32,25 @@ def review_problem(review: DataFrame) -> F.Column:
     )
 
 
-def valid_reviews(review: DataFrame) -> DataFrame:
-    """Valid raw rows in the clean layout, one per loaded document (repeats and re-loads not yet collapsed)."""
-    valid = review.where(review_problem(review).isNull())
-    return valid.select(
-        "review_id", "user_id", "business_id", "stars", strict_date("date").alias("review_date"), "text",
-        "useful", "funny", "cool", F.col("_id").alias("loaded_id"),
-    )
+def is_valid_review() -> F.Column:
+    """The validity test as a conjunction, so its null and range checks reach the Parquet scan."""
+    return (F.col("review_id").isNotNull() & F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
+            & F.col("stars").isNotNull() & (F.col("stars") >= 1) & (F.col("stars") <= 5)
+            & strict_date("date").isNotNull())
+
+
+def valid_reviews(review: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
+    """Valid raw rows in the clean layout, one per loaded document (repeats and re-loads not yet collapsed).
+
+    ``columns`` selects the clean columns to keep; leaving out ``text`` keeps it out of the scan.
+    """
+    clean = {
+        "review_id": F.col("review_id"), "user_id": F.col("user_id"), "business_id": F.col("business_id"),
+        "stars": F.col("stars"), "review_date": strict_date("date"), "text": F.col("text"),
+        "useful": F.col("useful"), "funny": F.col("funny"), "cool": F.col("cool"), "loaded_id": F.col("_id"),
+    }
+    keep = list(dict.fromkeys(["review_id", *columns, "loaded_id"]))
+    return review.where(is_valid_review()).select(*[clean[c].alias(c) for c in keep])
 
 
 def quarantined_reviews(review: DataFrame) -> DataFrame:
@@ -46,9 +58,14 @@ def quarantined_reviews(review: DataFrame) -> DataFrame:
     return review.withColumn("reason", review_problem(review)).where(F.col("reason").isNotNull())
 
 
-def current_reviews(review: DataFrame) -> DataFrame:
-    """The current clean review table: valid rows, per review_id the one loaded last (largest _id)."""
-    return last_per_key(valid_reviews(review), ["review_id"], "loaded_id").select(*REVIEW_COLUMNS)
+def current_reviews(review: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
+    """The current clean review table: valid rows, per review_id the one loaded last (largest _id).
+
+    The pick carries whole rows, which Catalyst cannot prune afterwards, so callers that need fewer columns
+    name them in ``columns``.
+    """
+    cols = [c for c in REVIEW_COLUMNS if c in columns or c == "review_id"]
+    return last_per_key(valid_reviews(review, cols), ["review_id"], "loaded_id").select(*cols)
 
 
 def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
