@@ -1,7 +1,7 @@
 """Graph operators on DataFrames of vertices ``(id)`` and directed links ``(src, dst)``.
 
-Iterative algorithms checkpoint to the shared checkpoint folder every round, so lineage stays short and a lost
-executor only costs the current round.
+Iterative algorithms checkpoint to the shared checkpoint folder (components every round, PageRank every few
+rounds), so lineage stays short and a lost executor only costs the rounds since the last checkpoint.
 """
 
 from __future__ import annotations
@@ -134,18 +134,21 @@ def _normalised(ranks: DataFrame, normalize: bool) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, links: DataFrame, reset: float = 0.01, max_iter: int = 10,
-             initial: float = 1.0, normalize: bool = True) -> DataFrame:
+             initial: float = 1.0, normalize: bool = True, checkpoint_every: int = 5) -> DataFrame:
     """Fixed-round PageRank: r(v) = reset + (1 - reset) * sum over links u->v of r(u)/outdeg(u).
 
     Ranks start at ``initial``; vertices without out-links pass nothing on. With ``normalize`` the final ranks
     are scaled to sum to the vertex count. The link table is weighted, partitioned by ``src`` and checkpointed
-    once; each round joins it with the ranks and sums contributions per ``dst`` (combined map-side).
+    once; each round joins it with the ranks and sums contributions per ``dst`` (combined map-side). Ranks are
+    checkpointed every ``checkpoint_every`` rounds and after the last.
     """
     ids = checkpoint(vertices.select("id").distinct())
     w = _weighted_links(links)
     ranks = ids.select("id", F.lit(float(initial)).alias("r"))
-    for _ in range(max_iter):
-        ranks = checkpoint(_step(w, ranks, ids, reset))
+    for i in range(1, max_iter + 1):
+        ranks = _step(w, ranks, ids, reset)
+        if i % checkpoint_every == 0 or i == max_iter:
+            ranks = checkpoint(ranks)
     return _normalised(ranks, normalize)
 
 
@@ -160,8 +163,9 @@ def pagerank_converged(vertices: DataFrame, links: DataFrame, reset: float = 0.0
     w = _weighted_links(links)
     ranks = ids.select("id", F.lit(1.0).alias("r"))
     for i in range(1, max_iter + 1):
-        new = checkpoint(_step(w, ranks, ids, reset))
+        new = _step(w, ranks, ids, reset)
         if i % check_every == 0:
+            new = checkpoint(new)
             change = (new.join(ranks.withColumnRenamed("r", "old"), "id")
                       .agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("old")).alias("c")).first().c)
             if change is None or change < tol:
