@@ -96,11 +96,15 @@ def tag_lexicon_row(tag_lexicon: DataFrame) -> DataFrame:
 
 
 def sentiment_lexicon_row(lexicon: DataFrame) -> DataFrame:
-    def kind(name, alias):
-        return lexicon_map(lexicon.where(F.col("kind") == name), "token", "value", alias)
+    """One row holding ``_lex``: token -> (kind, value) for the valence, booster, negator and contrast words."""
+    entries = lexicon.select("token", F.struct("kind", "value").alias("kv"))
+    return lexicon_map(entries, "token", "kv", "_lex")
 
-    return (kind("valence", "_val").crossJoin(kind("booster", "_boost")).crossJoin(kind("negator", "_neg"))
-            .crossJoin(kind("contrast", "_con")))
+
+def lexicon_entries(tokens: Column) -> Column:
+    """Each token's (kind, value) lexicon entry, null for other words: one map lookup per token, after which
+    the sentiment rules only index this array by position. Needs the ``_lex`` map column."""
+    return F.transform(tokens, lambda x: _lookup("_lex", x))
 
 
 def token_tags(tokens: Column) -> Column:
@@ -132,40 +136,45 @@ def _positions(tokens: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def contrast_position(tokens: Column) -> Column:
-    """0-based position of the first contrast word, or null. Needs the ``_con`` map column."""
-    return F.array_min(F.filter(_positions(tokens), lambda i: _lookup("_con", F.get(tokens, i)).isNotNull()))
+def _entry(entries: Column, i: Column, kind: str) -> Column:
+    e = F.get(entries, i)
+    return F.when(e["kind"] == kind, e["value"])
+
 
+def contrast_position(entries: Column) -> Column:
+    """0-based position of the first contrast word, or null, from the per-token lexicon entries."""
+    return F.array_min(F.filter(_positions(entries), lambda i: _entry(entries, i, "contrast").isNotNull()))
 
-def valences(tokens: Column, contrast_at: Column) -> Column:
-    """Per token its weighted valence (null for words without one); needs the sentiment map columns and the
-    position of the first contrast word as a column computed beforehand.
+
+def valences(entries: Column, contrast_at: Column) -> Column:
+    """Per token its weighted valence (null for words without one), from the per-token lexicon entries and the
+    position of the first contrast word, both computed beforehand as columns.
 
     For a valence word v: add b*sign(v)*damping for each booster b one to three tokens before it; multiply by
     the negator value when a negator lies within those three; weigh by 0.5 before the first contrast word and by
     its value after it.
     """
-    t = tokens
-    after = _lookup("_con", F.get(t, contrast_at))
+    after = _entry(entries, contrast_at, "contrast")
+
+    def before(i, d, kind):
+        return F.when(i - d >= 0, _entry(entries, i - d, kind))
 
     def weighted(i):
-        v = _lookup("_val", F.get(t, i))
+        v = _entry(entries, i, "valence")
         boost = F.lit(0.0)
         for d, damp in enumerate(BOOSTER_DAMPING, start=1):
-            b = F.when(i - d >= 0, _lookup("_boost", F.get(t, i - d)))
-            boost = boost + F.coalesce(b, F.lit(0.0)) * F.lit(damp)
+            boost = boost + F.coalesce(before(i, d, "booster"), F.lit(0.0)) * F.lit(damp)
         v1 = v + boost * F.signum(v)
         negator = F.lit(None).cast("double")
         for d in (3, 2, 1):
-            neg = F.when(i - d >= 0, _lookup("_neg", F.get(t, i - d)))
-            negator = F.coalesce(neg, negator)
+            negator = F.coalesce(before(i, d, "negator"), negator)
         v2 = F.when(negator.isNotNull(), v1 * negator).otherwise(v1)
         return (F.when(contrast_at.isNull(), v2)
                 .when(i < contrast_at, v2 * F.lit(BEFORE_CONTRAST))
                 .when(i > contrast_at, v2 * after)
                 .otherwise(v2))
 
-    return F.transform(_positions(t), weighted)
+    return F.transform(_positions(entries), weighted)
 
 
 def valence_masses(v: Column) -> list[Column]:
@@ -204,9 +213,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _scored(df: DataFrame, keep: list[str]) -> DataFrame:
-    staged = df.select(*keep, "tokens", contrast_position(F.col("tokens")).alias("_cat"), "_val", "_boost", "_neg",
-                       "_con")
-    v = staged.select(*keep, valences(F.col("tokens"), F.col("_cat")).alias("_v"))
+    looked_up = df.select(*keep, lexicon_entries(F.col("tokens")).alias("_k"))
+    staged = looked_up.select(*keep, "_k", contrast_position(F.col("_k")).alias("_cat"))
+    v = staged.select(*keep, valences(F.col("_k"), F.col("_cat")).alias("_v"))
     return v.select(*keep, *valence_masses(F.col("_v")))
 
 
@@ -230,7 +239,7 @@ def text_features(reviews: DataFrame, lexicon: DataFrame, tag_lexicon: DataFrame
     num, tokens = token_columns(strip_punctuation(F.col("text")))
     base = spread(reviews).crossJoin(F.broadcast(maps)).select(
         "review_id", "business_id", F.col("useful").alias("label"), num.alias("num"), tokens.alias("tokens"),
-        "_val", "_boost", "_neg", "_con", "_tags")
+        "_lex", "_tags")
     tagged = base.select("*", token_tags(F.col("tokens")).alias("_t"))
     keep = ["review_id", "business_id", "label", "num", "_t"]
     scored = _scored(tagged, keep)
