@@ -21,14 +21,19 @@ def review_texts(spark: SparkSession, root: str) -> DataFrame:
     return current_reviews(load(spark, root, "review"))
 
 
+# The profile and business fields the rating, feature and graph jobs read.
+PROFILE_COLUMNS = ["user_id", "review_count", "average_stars", "useful", "funny", "cool"]
+BUSINESS_COLUMNS = ["business_id", "review_count", "stars", "latitude", "longitude", "categories", "is_open"]
+
+
 def profiles(spark: SparkSession, root: str) -> DataFrame:
-    """First profile document per user_id."""
-    return first_profiles(load(spark, root, "reviewer"))
+    """First profile document per user_id (the fields the jobs read)."""
+    return first_profiles(load(spark, root, "reviewer"), PROFILE_COLUMNS)
 
 
 def businesses(spark: SparkSession, root: str) -> DataFrame:
-    """First document per business_id."""
-    return first_businesses(load(spark, root, "business"))
+    """First document per business_id (the fields the jobs read)."""
+    return first_businesses(load(spark, root, "business"), BUSINESS_COLUMNS)
 
 
 def links(spark: SparkSession, root: str) -> DataFrame:

@@ -78,9 +78,15 @@ def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles
 
-def first_profiles(reviewer: DataFrame) -> DataFrame:
-    """Per user_id the first loaded profile (smallest _id); rows without user_id are left out."""
-    return first_per_key(reviewer.where(F.col("user_id").isNotNull()), ["user_id"], "_id")
+def first_profiles(reviewer: DataFrame, columns=None) -> DataFrame:
+    """Per user_id the first loaded profile (smallest _id); rows without user_id are left out.
+
+    ``columns`` limits the raw columns carried (the pick keeps whole rows, which cannot be pruned later).
+    """
+    rows = reviewer.where(F.col("user_id").isNotNull())
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["_id", "user_id", *columns]))
+    return first_per_key(rows, ["user_id"], "_id")
 
 
 def profile_table(reviewer: DataFrame) -> DataFrame:
@@ -99,9 +105,12 @@ def ingest_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return write_table(profile_table(reviewer), f"{out}/reviewer")
 
 
-def first_businesses(business: DataFrame) -> DataFrame:
-    """Per business_id the first loaded document (smallest _id)."""
-    return first_per_key(business.where(F.col("business_id").isNotNull()), ["business_id"], "_id")
+def first_businesses(business: DataFrame, columns=None) -> DataFrame:
+    """Per business_id the first loaded document (smallest _id); ``columns`` limits the raw columns carried."""
+    rows = business.where(F.col("business_id").isNotNull())
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["_id", "business_id", *columns]))
+    return first_per_key(rows, ["business_id"], "_id")
 
 
 def open_flag(is_open: F.Column) -> F.Column:
