@@ -152,25 +152,49 @@ def pagerank(vertices: DataFrame, links: DataFrame, reset: float = 0.01, max_ite
     return _normalised(ranks, normalize)
 
 
-def pagerank_converged(vertices: DataFrame, links: DataFrame, reset: float = 0.01, tol: float = 1e-9,
-                       max_iter: int = 5000, check_every: int = 5) -> DataFrame:
+def _extrapolated(r2: DataFrame, r1: DataFrame, r0: DataFrame) -> DataFrame | None:
+    """One power-extrapolation step from three successive rank tables (oldest first).
+
+    When the error decays along one dominant mode with ratio lam, r* = r + d * lam / (1 - lam) with d the last
+    change (Kamvar et al., "Extrapolation Methods for Accelerating PageRank Computations", WWW 2003). lam is the
+    least-squares ratio of the last two changes; None when it is not in (0, 1).
+    """
+    j = (r0.withColumnRenamed("r", "r0").join(r1.withColumnRenamed("r", "r1"), "id")
+         .join(r2.withColumnRenamed("r", "r2"), "id")
+         .withColumn("d1", F.col("r2") - F.col("r1")).withColumn("d0", F.col("r1") - F.col("r0")))
+    stats = j.agg(F.sum(F.col("d1") * F.col("d0")).alias("num"), F.sum(F.col("d0") * F.col("d0")).alias("den")
+                  ).first()
+    if not stats.den:
+        return None
+    lam = stats.num / stats.den
+    if not 0.0 < lam < 1.0:
+        return None
+    return j.select("id", (F.col("r2") + F.col("d1") * F.lit(lam / (1.0 - lam))).alias("r"))
+
+
+def pagerank_converged(vertices: DataFrame, links: DataFrame, reset: float = 0.01, tol: float = 1e-10,
+                       max_iter: int = 5000, extrapolate_every: int = 10) -> DataFrame:
     """PageRank iterated to its fixed point, scaled to sum to the vertex count.
 
-    Stops when the largest relative change of a rank over one round falls below ``tol`` (checked every
-    ``check_every`` rounds); raises if ``max_iter`` rounds do not get there.
+    With a small reset the plain iteration contracts by up to 1 - reset per round, so it is accelerated by a
+    power-extrapolation step every ``extrapolate_every`` rounds. It stops when one plain round changes no rank
+    by more than ``tol`` relative (a true fixed-point residual, whatever extrapolation did before), and raises
+    if ``max_iter`` rounds do not get there. Every round's ranks are checkpointed.
     """
     ids = checkpoint(vertices.select("id").distinct())
     w = _weighted_links(links)
-    ranks = ids.select("id", F.lit(1.0).alias("r"))
+    hist = [checkpoint(ids.select("id", F.lit(1.0).alias("r")))]
     for i in range(1, max_iter + 1):
-        new = _step(w, ranks, ids, reset)
-        if i % check_every == 0:
-            new = checkpoint(new)
-            change = (new.join(ranks.withColumnRenamed("r", "old"), "id")
-                      .agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("old")).alias("c")).first().c)
-            if change is None or change < tol:
-                return _normalised(new, True)
-        ranks = new
+        new = checkpoint(_step(w, hist[-1], ids, reset))
+        change = (new.join(hist[-1].withColumnRenamed("r", "old"), "id")
+                  .agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("old")).alias("c")).first().c)
+        if change is None or change < tol:
+            return _normalised(new, True)
+        hist = (hist + [new])[-3:]
+        if i % extrapolate_every == 0 and len(hist) == 3:
+            jumped = _extrapolated(hist[2], hist[1], hist[0])
+            if jumped is not None:
+                hist = [checkpoint(jumped)]
     raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
 
 

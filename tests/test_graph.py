@@ -136,3 +136,22 @@ def test_approx_reach_within_bounds(spark):
     errs = [abs(r.reach_estimate - r.reach) / max(r.reach, 1) for r in rows]
     assert all(r.reach_estimate == 0 for r in rows if r.reach == 0)
     assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_converged_pagerank_on_tables_matches_linear_solve(spark, sf):
+    root = data_root(sf)
+    links = [(r.src, r.dst) for r in P.largest_component(spark, root).collect()]
+    ids = sorted({x for pair in links for x in pair})
+    idx = {x: i for i, x in enumerate(ids)}
+    out = {}
+    for s, _ in links:
+        out[s] = out.get(s, 0) + 1
+    m = np.zeros((len(ids), len(ids)))
+    for s, d in links:
+        m[idx[d], idx[s]] += 1.0 / out[s]
+    r = np.linalg.solve(np.eye(len(ids)) - 0.99 * m, np.full(len(ids), 0.01))
+    r = r * len(ids) / r.sum()
+    got = {x.id: x.pagerank for x in P.pagerank_to_convergence(spark, root).collect()}
+    assert set(got) == set(ids)
+    assert max(abs(got[x] - r[idx[x]]) / r[idx[x]] for x in ids) <= 1e-4
