@@ -8,6 +8,28 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import hash_bucket
 
 
+def rating_view(reviews: DataFrame) -> DataFrame:
+    """The three ids and the stars as a double ``label``: the rows rating models learn from."""
+    return reviews.select("review_id", "user_id", "business_id", F.col("stars").cast("double").alias("label"))
+
+
+def text_view(reviews: DataFrame) -> DataFrame:
+    """The three ids, the text as ``review_text`` and the useful votes as ``label``."""
+    return reviews.select("review_id", "user_id", "business_id", F.col("text").alias("review_text"),
+                          F.col("useful").alias("label"))
+
+
+def rating_mass(df: DataFrame, key: str, count_col: str, avg_col: str, prefix: str) -> DataFrame:
+    """Per key its review count ``<prefix>_n`` and rating mass ``<prefix>_mass`` = count * average stars."""
+    return df.select(key, F.col(count_col).alias(f"{prefix}_n"),
+                     (F.col(count_col) * F.col(avg_col)).alias(f"{prefix}_mass"))
+
+
+def drop_unscored(df: DataFrame, col: str = "prediction") -> DataFrame:
+    """Rows whose ``col`` is neither null nor NaN (a factorisation model gives NaN for unseen ids)."""
+    return df.where(F.col(col).isNotNull() & ~F.isnan(col))
+
+
 def weighted_mean(n_u: Column, a_u: Column, n_b: Column, a_b: Column) -> Column:
     """(n_u*a_u + n_b*a_b) / (n_u + n_b); null when the counts sum to 0 or an input is null."""
     return F.try_divide(n_u * a_u + n_b * a_b, n_u + n_b)
@@ -18,19 +40,17 @@ def weighted_mean_rating(reviews: DataFrame, profiles: DataFrame, businesses: Da
 
     Reviews whose user or business has no profile drop out (inner joins).
     """
-    users = profiles.select("user_id", F.col("review_count").alias("n_u"), F.col("average_stars").alias("a_u"))
-    biz = businesses.select("business_id", F.col("review_count").alias("n_b"), F.col("stars").alias("a_b"))
-    joined = reviews.select("review_id", "user_id", "business_id", "stars").join(users, "user_id").join(biz, "business_id")
-    return joined.select(
-        "review_id", "user_id", "business_id", F.col("stars").cast("double").alias("label"),
-        weighted_mean(F.col("n_u"), F.col("a_u"), F.col("n_b"), F.col("a_b")).alias("prediction"),
-    )
+    users = rating_mass(profiles, "user_id", "review_count", "average_stars", "u")
+    biz = rating_mass(businesses, "business_id", "review_count", "stars", "b")
+    joined = rating_view(reviews).join(users, "user_id").join(biz, "business_id")
+    prediction = F.try_divide(F.col("u_mass") + F.col("b_mass"), F.col("u_n") + F.col("b_n"))
+    return joined.select("review_id", "user_id", "business_id", "label", prediction.alias("prediction"))
 
 
 def rmse_with_epsilon(scored: DataFrame, epsilon: float = 0.0, label: str = "label",
                       prediction: str = "prediction") -> DataFrame:
     """One row: n_reviews scored and sqrt(sum of squared errors / (n + epsilon)), null when n is 0."""
-    rows = scored.where(F.col(prediction).isNotNull() & ~F.isnan(prediction))
+    rows = drop_unscored(scored, prediction)
     sq = F.pow(F.col(label) - F.col(prediction), 2)
     agg = rows.agg(F.count(F.lit(1)).alias("n_reviews"), F.sum(sq).alias("_sse"))
     rmse = F.when(F.col("n_reviews") > 0, F.sqrt(F.try_divide(F.col("_sse"), F.col("n_reviews") + F.lit(epsilon))))
@@ -42,7 +62,7 @@ def regression_error(scored: DataFrame, label: str = "label", prediction: str =
 
     r2 is null when all labels are equal. Two aggregations: the label mean first, broadcast as one row.
     """
-    rows = scored.where(F.col(prediction).isNotNull() & ~F.isnan(prediction)).select(
+    rows = drop_unscored(scored, prediction).select(
         F.col(label).cast("double").alias("y"), F.col(prediction).cast("double").alias("p"))
     mean = rows.agg(F.avg("y").alias("_mean"), F.min("y").alias("_lo"), F.max("y").alias("_hi"))
     stats = rows.crossJoin(F.broadcast(mean)).agg(
@@ -68,7 +88,7 @@ def regression_error(scored: DataFrame, label: str = "label", prediction: str =
 
 def rmse(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: rmse over rows with a finite prediction."""
-    rows = scored.where(F.col(prediction).isNotNull() & ~F.isnan(prediction))
+    rows = drop_unscored(scored, prediction)
     return rows.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).alias("rmse"))
 
 

@@ -58,22 +58,27 @@ def clean_text(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", strip_punctuation(F.col("text")).alias("clean_text"))
 
 
-def token_columns(text: Column) -> tuple[Column, Column]:
-    """(num, tokens) of cleaned text: the token count with empty tokens, and the non-empty tokens in order."""
-    parts = split_tokens(text)
+def token_columns(parts: Column) -> tuple[Column, Column]:
+    """(num, tokens) from split text: the token count with empty tokens, and the non-empty tokens in order.
+    ``parts`` should be a column computed beforehand, so the split runs once."""
     return F.size(parts).cast("int"), F.array_remove(parts, "")
 
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
-    num, tokens = token_columns(strip_punctuation(F.col("text")))
-    return reviews.select("review_id", num.alias("num"), tokens.alias("tokens"))
+    split = reviews.select("review_id", split_tokens(strip_punctuation(F.col("text"))).alias("_parts"))
+    num, tokens = token_columns(F.col("_parts"))
+    return split.select("review_id", num.alias("num"), tokens.alias("tokens"))
+
+
+def stop_word_column(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
+    """Raw text lower-cased and split, stop words removed ignoring case; empty tokens are not stop words."""
+    stops = F.array(*[F.lit(w) for w in stop_words])
+    return F.filter(split_tokens(text), lambda x: ~F.array_contains(stops, F.lower(x)))
 
 
 def stop_word_terms(reviews: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """(review_id, terms): raw text lower-cased and split, English stop words removed (empty tokens stay)."""
-    stops = F.array(*[F.lit(w) for w in stop_words])
-    terms = F.filter(split_tokens(F.col("text")), lambda x: ~F.array_contains(stops, F.lower(x)))
-    return reviews.select("review_id", terms.alias("terms"))
+    return reviews.select("review_id", stop_word_column(F.col("text"), stop_words).alias("terms"))
 
 
 # ---------------------------------------------------------------- lexicons
@@ -236,10 +241,11 @@ def text_features(reviews: DataFrame, lexicon: DataFrame, tag_lexicon: DataFrame
     """The nine text features of each review in one narrow pass: num, neg, neu, pos, compound and four tag
     counts, with business_id and label = useful."""
     maps = sentiment_lexicon_row(lexicon).crossJoin(tag_lexicon_row(tag_lexicon))
-    num, tokens = token_columns(strip_punctuation(F.col("text")))
-    base = spread(reviews).crossJoin(F.broadcast(maps)).select(
-        "review_id", "business_id", F.col("useful").alias("label"), num.alias("num"), tokens.alias("tokens"),
-        "_lex", "_tags")
+    split = spread(reviews).select("review_id", "business_id", F.col("useful").alias("label"),
+                                   split_tokens(strip_punctuation(F.col("text"))).alias("_parts"))
+    num, tokens = token_columns(F.col("_parts"))
+    base = split.crossJoin(F.broadcast(maps)).select(
+        "review_id", "business_id", "label", num.alias("num"), tokens.alias("tokens"), "_lex", "_tags")
     tagged = base.select("*", token_tags(F.col("tokens")).alias("_t"))
     keep = ["review_id", "business_id", "label", "num", "_t"]
     scored = _scored(tagged, keep)

@@ -181,7 +181,7 @@ def als_rating_job(spark: SparkSession, root: str, rank: int = 10, max_iter: int
     train = rated.where("split = 'train'")
     test = rated.where("split = 'test'")
     model = _als(rank, max_iter, reg, seed).fit(train)
-    scored = model.transform(test).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+    scored = R.drop_unscored(model.transform(test))
     scored = scored.withColumn("prediction", R.clamp_rating(F.col("prediction").cast("double")))
     err = scored.agg(F.count(F.lit(1)).alias("scored_rows"),
                      F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"))

@@ -34,8 +34,8 @@ def test_cleaning_and_splitting_examples(spark):
     rows = df.select(strip_punctuation(F.col("t")).alias("c"), split_tokens(F.col("t")).alias("s")).collect()
     assert rows[0].c == "Dont pay     OK"
     assert [r.s for r in rows[1:]] == [["a", "", "b"], ["", "a"], [""], [], [""]]
-    num, tokens = TX.token_columns(F.col("t"))
-    got = df.select(num.alias("n"), tokens.alias("k")).collect()[1]
+    num, tokens = TX.token_columns(F.col("p"))
+    got = df.select(split_tokens(F.col("t")).alias("p")).select(num.alias("n"), tokens.alias("k")).collect()[1]
     assert (got.n, got.k) == (3, ["a", "b"])
 
 
@@ -117,8 +117,6 @@ def test_sentiment_rules_on_invented_tokens(spark):
         [("r1", ["very", "good"]), ("r2", ["not", "good"]), ("r3", ["good", "but", "bad"]), ("r4", []),
          ("r5", ["plain", "words"])], "review_id string, tokens array<string>")
     got = {r.review_id: (r.neg, r.neu, r.pos, r.compound) for r in TX.sentiment(toks, lex).collect()}
-    ref = {k: v[0] for k, v in {"good": [("valence", 1.9)]}.items()}
-    assert ref
     lexd = {"good": ("valence", 1.9), "bad": ("valence", -2.5), "very": ("booster", 0.293),
             "not": ("negator", -0.74), "but": ("contrast", 1.5)}
     for rid, tk in [("r1", ["very", "good"]), ("r2", ["not", "good"]), ("r3", ["good", "but", "bad"]),
