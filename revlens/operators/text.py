@@ -174,10 +174,11 @@ def valences(entries: Column, contrast_at: Column) -> Column:
         for d in (3, 2, 1):
             negator = F.coalesce(before(i, d, "negator"), negator)
         v2 = F.when(negator.isNotNull(), v1 * negator).otherwise(v1)
-        return (F.when(contrast_at.isNull(), v2)
-                .when(i < contrast_at, v2 * F.lit(BEFORE_CONTRAST))
-                .when(i > contrast_at, v2 * after)
-                .otherwise(v2))
+        v3 = (F.when(contrast_at.isNull(), v2)
+              .when(i < contrast_at, v2 * F.lit(BEFORE_CONTRAST))
+              .when(i > contrast_at, v2 * after)
+              .otherwise(v2))
+        return F.when(v.isNotNull(), v3)
 
     return F.transform(_positions(entries), weighted)
 
