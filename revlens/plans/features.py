@@ -95,7 +95,7 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
     return FE.training_rows(common.reviews(spark, root), u, b)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB, tables as views), for tests
 
 TOP_CATEGORIES_SQL = f"""
 WITH b AS ({FIRST_BUSINESSES_SQL}),

@@ -235,7 +235,7 @@ def recommend_business_by_weighted_mean(spark: SparkSession, root: str, k: int =
     return best_per_user(scored, k).select("user_id", "business_id", "score", "rank")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB, tables as views), for tests
 
 WEIGHTED_MEAN_RATING_SQL = f"""
 WITH cur AS ({CURRENT_REVIEWS_SQL}), u AS ({FIRST_PROFILES_SQL}), b AS ({FIRST_BUSINESSES_SQL})

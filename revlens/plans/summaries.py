@@ -46,7 +46,7 @@ def business_category_share(spark: SparkSession, root: str, n: int = 10) -> Data
         F.try_divide(F.col("n_reviews"), F.col("_total")).alias("review_share"), "mean_stars")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB, tables as views), for tests
 
 TIP_BUSINESS_SUMMARY_SQL = f"""
 WITH t AS ({INGEST_TIPS_SQL}), b AS ({FIRST_BUSINESSES_SQL}),

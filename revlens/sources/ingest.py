@@ -214,7 +214,7 @@ def ingest_network(spark: SparkSession, root: str) -> DataFrame:
     return write_table(clean_links(edges, vertices), f"{out}/edges")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB, tables as views), for tests
 
 CURRENT_REVIEWS_SQL = """
 SELECT review_id, user_id, business_id, stars, CAST(strptime(date, '%Y-%m-%d') AS DATE) AS review_date,

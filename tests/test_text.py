@@ -39,7 +39,7 @@ def test_cleaning_and_splitting_examples(spark):
     assert (got.n, got.k) == (3, ["a", "b"])
 
 
-def _reference_sentiment(tokens, lex):
+def _brute_force_sentiment(tokens, lex):
     val = {k: v for k, (kind, v) in lex.items() if kind == "valence"}
     boost = {k: v for k, (kind, v) in lex.items() if kind == "booster"}
     neg = {k: v for k, (kind, v) in lex.items() if kind == "negator"}
@@ -72,7 +72,7 @@ def _reference_sentiment(tokens, lex):
             int(round(s / math.sqrt(s * s + 15), 4) * 100))
 
 
-def _reference_tags(tokens, tags):
+def _brute_force_tags(tokens, tags):
     def tag(t):
         if t in tags:
             return tags[t]
@@ -98,11 +98,11 @@ def test_sentiment_and_tags_match_brute_force(spark, sf):
     mismatched = 0
     rows = feats.collect()
     for r in rows:
-        want = _reference_sentiment(tokens[r.review_id], lex)
+        want = _brute_force_sentiment(tokens[r.review_id], lex)
         if (r.neg, r.neu, r.pos, r.compound) != want:
             # Halfway cases of decimal rounding may differ between binary and decimal rounding.
             mismatched += 1
-        assert (r.adj_count, r.noun_count, r.verb_count, r.adv_count) == _reference_tags(tokens[r.review_id], tags)
+        assert (r.adj_count, r.noun_count, r.verb_count, r.adv_count) == _brute_force_tags(tokens[r.review_id], tags)
     assert mismatched <= max(1, len(rows) // 1000)
     direct = {r.review_id: tuple(r[1:]) for r in P.sentiment_scores(spark, root).collect()}
     assert all(direct[r.review_id] == (r.neg, r.neu, r.pos, r.compound) for r in rows)
@@ -121,7 +121,7 @@ def test_sentiment_rules_on_invented_tokens(spark):
             "not": ("negator", -0.74), "but": ("contrast", 1.5)}
     for rid, tk in [("r1", ["very", "good"]), ("r2", ["not", "good"]), ("r3", ["good", "but", "bad"]),
                     ("r4", []), ("r5", ["plain", "words"])]:
-        assert got[rid] == _reference_sentiment(tk, lexd)
+        assert got[rid] == _brute_force_sentiment(tk, lexd)
     assert got["r4"] == (0, 0, 0, 0) and got["r5"] == (0, 100, 0, 0)
 
 
