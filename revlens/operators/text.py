@@ -1,8 +1,9 @@
 """Text features of reviews, computed with built-in array functions so no Python runs per row.
 
-Lexicons (word lists, bounded by a language's vocabulary) are turned into one-row maps and broadcast, after
-checking their size. Each review's tokens are then scored in place with higher-order functions: no explode, no
-shuffle of tokens, and long reviews cost time linear in their length.
+Lexicons (word lists, bounded by a language's vocabulary) are broadcast after a size check, and tokens probe
+them through broadcast hash joins. Per-review results are gathered by one aggregation on review_id, which needs
+no shuffle because the current review table is already partitioned by review_id; the sentiment rules then run
+with higher-order functions over each review's few lexicon hits.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.columns import split_tokens, strip_punctuation
 from revlens.operators.topk import top_n
+from revlens.workspace import bounded_broadcast
 
 # Spark ML's default English stop list (StopWordsRemover.loadDefaultStopWords("english")), 181 words in its order.
 ENGLISH_STOP_WORDS = (
@@ -83,114 +85,98 @@ def stop_word_terms(reviews: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFr
 
 # ---------------------------------------------------------------- lexicons
 
-def lexicon_map(lexicon: DataFrame, key: str, value: str, alias: str,
-                max_rows: int = MAX_LEXICON_ROWS) -> DataFrame:
-    """A one-row DataFrame holding ``key -> value`` of a lexicon as a map, to be broadcast."""
-    n = lexicon.count()
-    if n > max_rows:
-        raise ValueError(f"lexicon of {n} rows is larger than {max_rows}, the most that is broadcast")
-    return lexicon.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value)))).alias(alias))
-
-
-def _lookup(m: str, key: Column) -> Column:
-    return F.try_element_at(F.col(m), key)
-
-
-def tag_lexicon_row(tag_lexicon: DataFrame) -> DataFrame:
-    return lexicon_map(tag_lexicon, "token", "tag", "_tags")
-
-
-def sentiment_lexicon_row(lexicon: DataFrame) -> DataFrame:
-    """One row holding ``_lex``: token -> (kind, value) for the valence, booster, negator and contrast words."""
-    entries = lexicon.select("token", F.struct("kind", "value").alias("kv"))
-    return lexicon_map(entries, "token", "kv", "_lex")
-
-
-def lexicon_entries(tokens: Column) -> Column:
-    """Each token's (kind, value) lexicon entry, null for other words: one map lookup per token, after which
-    the sentiment rules only index this array by position. Needs the ``_lex`` map column."""
-    return F.transform(tokens, lambda x: _lookup("_lex", x))
-
-
-def token_tags(tokens: Column) -> Column:
-    """The tag of each distinct token: its lexicon tag, else the first matching suffix rule, else NN.
-    Needs the ``_tags`` map column."""
-    def tag_of(x):
-        rule = F.lit("NN")
-        for suffixes, tag in reversed(SUFFIX_TAGS):
-            cond = F.lit(False)
-            for s in suffixes:
-                cond = cond | x.endswith(s)
-            rule = F.when(cond, F.lit(tag)).otherwise(rule)
-        return F.coalesce(_lookup("_tags", x), rule)
+def spread(df: DataFrame, key: str = "review_id") -> DataFrame:
+    """Hash-partition ``df`` by ``key`` over the cluster's cores when its input arrives in fewer splits than that,
+    so the CPU-heavy text work is not left to a few tasks; inputs with enough splits pass unchanged (the current
+    review table already comes partitioned by review_id)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
-    return F.transform(F.array_distinct(tokens), tag_of)
 
+def _sentiment_entries(lexicon: DataFrame) -> DataFrame:
+    return bounded_broadcast(lexicon.select("token", F.col("kind").alias("_kind"), F.col("value").alias("_value")),
+                             MAX_LEXICON_ROWS)
 
-def pos_columns(tags: Column) -> list[Column]:
-    """adj_count, noun_count, verb_count, adv_count: distinct tokens whose tag starts with JJ, NN, VB, RB."""
-    def count(prefix):
-        return F.size(F.filter(tags, lambda t: t.startswith(prefix))).cast("int")
 
-    return [count("JJ").alias("adj_count"), count("NN").alias("noun_count"), count("VB").alias("verb_count"),
-            count("RB").alias("adv_count")]
+def _tag_entries(tag_lexicon: DataFrame) -> DataFrame:
+    return bounded_broadcast(tag_lexicon.select("token", F.col("tag").alias("_tag")), MAX_LEXICON_ROWS)
 
 
-def _positions(tokens: Column) -> Column:
-    n = F.size(tokens)
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+def rule_tag(token: Column) -> Column:
+    """The tag of a word outside the tag lexicon: the first matching suffix rule, else NN."""
+    rule = F.lit("NN")
+    for suffixes, tag in reversed(SUFFIX_TAGS):
+        cond = F.lit(False)
+        for s in suffixes:
+            cond = cond | token.endswith(s)
+        rule = F.when(cond, F.lit(tag)).otherwise(rule)
+    return rule
 
 
-def _entry(entries: Column, i: Column, kind: str) -> Column:
-    e = F.get(entries, i)
-    return F.when(e["kind"] == kind, e["value"])
+def _tag_sets() -> list[Column]:
+    """Per review, the distinct tokens tagged JJ*, NN*, VB* and RB* (tag lexicon first, then the rules)."""
+    tag = F.coalesce(F.col("_tag"), rule_tag(F.col("token")))
+    return [F.collect_set(F.when(F.col("token").isNotNull() & tag.startswith(p), F.col("token"))).alias(f"_{p}")
+            for p in ("JJ", "NN", "VB", "RB")]
 
 
-def contrast_position(entries: Column) -> Column:
-    """0-based position of the first contrast word, or null, from the per-token lexicon entries."""
-    return F.array_min(F.filter(_positions(entries), lambda i: _entry(entries, i, "contrast").isNotNull()))
+def _hits() -> Column:
+    """Per review, its tokens found in the sentiment lexicon as (pos, kind, value), in token order."""
+    hit = F.when(F.col("_kind").isNotNull(),
+                 F.struct(F.col("pos"), F.col("_kind").alias("kind"), F.col("_value").alias("value")))
+    return F.sort_array(F.collect_list(hit)).alias("_s")
 
 
-def valences(entries: Column, contrast_at: Column) -> Column:
-    """Per token its weighted valence (null for words without one), from the per-token lexicon entries and the
-    position of the first contrast word, both computed beforehand as columns.
+def sparse_valences(hits: Column) -> Column:
+    """The weighted valence of each valence word among a review's lexicon hits ``(pos, kind, value)``.
 
     For a valence word v: add b*sign(v)*damping for each booster b one to three tokens before it; multiply by
     the negator value when a negator lies within those three; weigh by 0.5 before the first contrast word and by
-    its value after it.
+    its value after it. Boosters and negators are lexicon words, so those within three tokens are among the
+    three hits just before: each word looks at a fixed number of neighbours, however long the review.
     """
-    after = _entry(entries, contrast_at, "contrast")
-
-    def before(i, d, kind):
-        return F.when(i - d >= 0, _entry(entries, i - d, kind))
-
-    def weighted(i):
-        v = _entry(entries, i, "valence")
+    contrasts = F.filter(hits, lambda x: x["kind"] == "contrast")
+    contrast_at = F.get(contrasts, 0)["pos"]
+    after = F.get(contrasts, 0)["value"]
+    m = F.size(hits)
+    idx = F.when(m > 0, F.sequence(F.lit(0), m - 1)).otherwise(F.array().cast("array<int>"))
+
+    def damping(dist):
+        expr = F.lit(None).cast("double")
+        for d, damp in reversed(list(enumerate(BOOSTER_DAMPING, start=1))):
+            expr = F.when(dist == d, F.lit(damp)).otherwise(expr)
+        return expr
+
+    def weighted(j):
+        e = F.get(hits, j)
+        v = F.when(e["kind"] == "valence", e["value"])
         boost = F.lit(0.0)
-        for d, damp in enumerate(BOOSTER_DAMPING, start=1):
-            boost = boost + F.coalesce(before(i, d, "booster"), F.lit(0.0)) * F.lit(damp)
-        v1 = v + boost * F.signum(v)
         negator = F.lit(None).cast("double")
-        for d in (3, 2, 1):
-            negator = F.coalesce(before(i, d, "negator"), negator)
+        for back in (3, 2, 1):
+            c = F.get(hits, F.when(j - back >= 0, j - back))
+            dist = e["pos"] - c["pos"]
+            boost = boost + F.coalesce(F.when(c["kind"] == "booster", c["value"] * damping(dist)), F.lit(0.0))
+            negator = F.coalesce(F.when((c["kind"] == "negator") & (dist <= 3), c["value"]), negator)
+        v1 = v + boost * F.signum(v)
         v2 = F.when(negator.isNotNull(), v1 * negator).otherwise(v1)
         v3 = (F.when(contrast_at.isNull(), v2)
-              .when(i < contrast_at, v2 * F.lit(BEFORE_CONTRAST))
-              .when(i > contrast_at, v2 * after)
+              .when(e["pos"] < contrast_at, v2 * F.lit(BEFORE_CONTRAST))
+              .when(e["pos"] > contrast_at, v2 * after)
               .otherwise(v2))
         return F.when(v.isNotNull(), v3)
 
-    return F.transform(_positions(entries), weighted)
+    return F.filter(F.transform(idx, weighted), lambda x: x.isNotNull())
 
 
-def valence_masses(v: Column) -> list[Column]:
-    """_P, _N, _U, _S: positive mass sum(v+1), negative mass sum(|v|+1), neutral count, and sum(v)."""
+def valence_masses(v: Column, n_tokens: Column) -> list[Column]:
+    """_P, _N, _U, _S: positive mass sum(v+1), negative mass sum(|v|+1), neutral count (tokens whose weighted
+    valence is 0 or missing), and sum(v), from the weighted valences ``v`` of a review of ``n_tokens`` tokens."""
     zero = F.lit(0.0)
     return [
         F.aggregate(v, zero, lambda a, x: a + F.when(x > 0, x + 1).otherwise(zero)).alias("_P"),
         F.aggregate(v, zero, lambda a, x: a + F.when(x < 0, F.abs(x) + 1).otherwise(zero)).alias("_N"),
-        F.size(F.filter(v, lambda x: x.isNull() | (x == 0))).cast("double").alias("_U"),
-        F.aggregate(v, zero, lambda a, x: a + F.coalesce(x, zero)).alias("_S"),
+        (n_tokens - F.size(F.filter(v, lambda x: x != 0))).cast("double").alias("_U"),
+        F.aggregate(v, zero, lambda a, x: a + x).alias("_S"),
     ]
 
 
@@ -211,47 +197,61 @@ def sentiment_columns() -> list[Column]:
             scaled(F.round(p / total, 3)).alias("pos"), scaled(compound).alias("compound")]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its input arrives in fewer splits than that, so the
-    CPU-heavy text work is not left to a few tasks; inputs with enough splits pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def _tag_counts() -> list[Column]:
+    return [F.size(F.col(f"_{p}")).cast("int").alias(name) for p, name in
+            (("JJ", "adj_count"), ("NN", "noun_count"), ("VB", "verb_count"), ("RB", "adv_count"))]
+
 
+def _scored(grouped: DataFrame, keep: list[str]) -> DataFrame:
+    """From per-review ``_n`` and ``_s``, the sentiment masses (staged so each array is built once)."""
+    v = grouped.select(*keep, "_n", sparse_valences(F.col("_s")).alias("_v"))
+    return v.select(*keep, *valence_masses(F.col("_v"), F.col("_n")))
 
-def _scored(df: DataFrame, keep: list[str]) -> DataFrame:
-    looked_up = df.select(*keep, lexicon_entries(F.col("tokens")).alias("_k"))
-    staged = looked_up.select(*keep, "_k", contrast_position(F.col("_k")).alias("_cat"))
-    v = staged.select(*keep, valences(F.col("_k"), F.col("_cat")).alias("_v"))
-    return v.select(*keep, *valence_masses(F.col("_v")))
+
+def _exploded(tokens: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per token (position kept; a review without tokens keeps one row with a null token)."""
+    return tokens.select(*keep, F.size("tokens").alias("_n"), F.posexplode_outer("tokens").alias("pos", "token"))
 
 
 def pos_counts(tokens: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
-    """(review_id, adj_count, noun_count, verb_count, adv_count) of a (review_id, tokens) table."""
-    joined = spread(tokens).crossJoin(F.broadcast(tag_lexicon_row(tag_lexicon)))
-    tagged = joined.select("review_id", token_tags(F.col("tokens")).alias("_t"))
-    return tagged.select("review_id", *pos_columns(F.col("_t")))
+    """(review_id, adj_count, noun_count, verb_count, adv_count) of a (review_id, tokens) table.
+
+    The distinct tokens of each review probe the tag lexicon through a broadcast hash join and are counted back
+    per review; the rows stay partitioned by review_id, so there is no shuffle after the input's own.
+    """
+    distinct = spread(tokens).select("review_id", F.explode_outer(F.array_distinct("tokens")).alias("token"))
+    tagged = distinct.join(_tag_entries(tag_lexicon), "token", "left")
+    return tagged.groupBy("review_id").agg(*_tag_sets()).select("review_id", *_tag_counts())
 
 
 def sentiment(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(review_id, neg, neu, pos, compound) of a (review_id, tokens) table."""
-    joined = spread(tokens).crossJoin(F.broadcast(sentiment_lexicon_row(lexicon)))
-    return _scored(joined, ["review_id"]).select("review_id", *sentiment_columns())
+    """(review_id, neg, neu, pos, compound) of a (review_id, tokens) table: every token probes the lexicon
+    through a broadcast hash join, and each review's hits are scored together."""
+    hits = _exploded(spread(tokens), ["review_id"]).join(_sentiment_entries(lexicon), "token", "left")
+    grouped = hits.groupBy("review_id").agg(F.first("_n").alias("_n"), _hits())
+    return _scored(grouped, ["review_id"]).select("review_id", *sentiment_columns())
 
 
 def text_features(reviews: DataFrame, lexicon: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
-    """The nine text features of each review in one narrow pass: num, neg, neu, pos, compound and four tag
-    counts, with business_id and label = useful."""
-    maps = sentiment_lexicon_row(lexicon).crossJoin(tag_lexicon_row(tag_lexicon))
+    """The nine text features of each review: num, neg, neu, pos, compound and four tag counts, with
+    business_id and label = useful.
+
+    The text is read and split once; each token probes both lexicons through broadcast hash joins, and one
+    aggregation per review (no shuffle when the reviews arrive partitioned by review_id) gathers the lexicon hits
+    in token order and the distinct tokens of each tag.
+    """
     split = spread(reviews).select("review_id", "business_id", F.col("useful").alias("label"),
                                    split_tokens(strip_punctuation(F.col("text"))).alias("_parts"))
     num, tokens = token_columns(F.col("_parts"))
-    base = split.crossJoin(F.broadcast(maps)).select(
-        "review_id", "business_id", "label", num.alias("num"), tokens.alias("tokens"), "_lex", "_tags")
-    tagged = base.select("*", token_tags(F.col("tokens")).alias("_t"))
-    keep = ["review_id", "business_id", "label", "num", "_t"]
-    scored = _scored(tagged, keep)
-    return scored.select("review_id", "business_id", "label", "num", *sentiment_columns(),
-                         *pos_columns(F.col("_t")))
+    tok = split.select("review_id", "business_id", "label", num.alias("num"), tokens.alias("tokens"))
+    rows = (_exploded(tok, ["review_id", "business_id", "label", "num"])
+            .join(_sentiment_entries(lexicon), "token", "left").join(_tag_entries(tag_lexicon), "token", "left"))
+    grouped = rows.groupBy("review_id").agg(
+        F.first("business_id").alias("business_id"), F.first("label").alias("label"),
+        F.first("num").alias("num"), F.first("_n").alias("_n"), _hits(), *_tag_sets())
+    keep = ["review_id", "business_id", "label", "num", "_JJ", "_NN", "_VB", "_RB"]
+    return _scored(grouped, keep).select("review_id", "business_id", "label", "num", *sentiment_columns(),
+                                         *_tag_counts())
 
 
 # ---------------------------------------------------------------- vocabulary, counts, weights
