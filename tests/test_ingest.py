@@ -50,3 +50,20 @@ def test_review_validity_rules(spark):
     assert cur["r1"].loaded_id == "a6" and cur["r1"].stars == 4
     reasons = {r._id: r.reason for r in ingest.quarantined_reviews(df).collect()}
     assert reasons == {"a2": "missing user_id", "a3": "stars out of range", "a4": "bad date", "a5": "bad date"}
+
+
+def test_checkin_entry_rules(spark):
+    # Made-up check-in documents with well-formed and malformed weekly entries.
+    checkin = spark.createDataFrame([
+        ("c1", "b1", ["Sun-0:2", "Sat-23:1", "Sun-0:3", "Mon-08:1", "sat-3:1", "Tue-24:1", "Wed-5:0", " Thu-5:1",
+                      "Fri-5:", "Fri-5:x", ""]),
+        ("c0", "b1", ["Mon-1:100"]),
+        ("c2", "b2", None),
+        ("c3", "b9", ["Mon-1:1"]),
+    ], "_id string, business_id string, time array<string>").withColumn("type", F.lit("checkin"))
+    business = spark.createDataFrame([("b1",), ("b2",)], "business_id string")
+    entries = ingest.checkin_entries(checkin, business)
+    parsed = {(r.business_id, r.day, r.hour): r.checkins for r in ingest.parsed_checkins(entries).collect()}
+    assert parsed == {("b1", 0, 0): 5, ("b1", 6, 23): 1}
+    bad = sorted(r.entry for r in ingest.malformed_checkins(entries).collect())
+    assert bad == sorted(["Mon-08:1", "sat-3:1", "Tue-24:1", "Wed-5:0", " Thu-5:1", "Fri-5:", "Fri-5:x", ""])
