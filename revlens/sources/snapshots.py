@@ -57,3 +57,12 @@ def commit(df: DataFrame, path: str, version: int) -> bool:
         return False
     df.write.parquet(f"{path.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex[:12]}")
     return True
+
+
+def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every finished snapshot of ``path`` together, for tables whose snapshots hold only each commit's changed
+    rows (readers then keep the latest row per key)."""
+    versions = finished_snapshots(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[versions[v] for v in sorted(versions)])

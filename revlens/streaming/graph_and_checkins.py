@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from revlens.operators.features import checkin_histogram
 from revlens.sources import schemas, snapshots
 from revlens.sources.ingest import checkin_entries, malformed_checkins, parsed_checkins
-from revlens.streaming.reviews import _run, read_stream
+from revlens.streaming.reviews import commit_updates, run_until_caught_up, latest_updates, read_stream
 
 HISTOGRAM = T.StructType([
     T.StructField("business_id", T.StringType()), T.StructField("bucket", T.IntegerType()),
@@ -44,7 +44,7 @@ def checkin_histogram_stream(spark: SparkSession, source: str, business: DataFra
         snapshots.commit(kept.unionByName(fresh.select(*HISTOGRAM.fieldNames())), table, batch_id)
         entries.unpersist()
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return snapshots.read_current(spark, table, HISTOGRAM)
 
 
@@ -57,7 +57,8 @@ DEGREES = T.StructType([
 def edge_degrees_stream(spark: SparkSession, source: str, vertices: DataFrame, table: str, quarantine: str,
                         checkpoint: str) -> DataFrame:
     """In- and out-degrees kept current while links arrive; links with an end outside ``vertices`` are
-    quarantined. Totals live in the state store; updated vertices are merged into the snapshot table."""
+    quarantined. Totals live in the state store; each micro-batch commits the totals of the vertices it touched,
+    and readers keep each vertex's latest row."""
     links = read_stream(spark, source, schemas.NETWORK_EDGE)
     ids = vertices.select("id").distinct()
     checked = (links.join(ids.select(F.col("id").alias("src"), F.lit(True).alias("_s")), "src", "left")
@@ -66,7 +67,7 @@ def edge_degrees_stream(spark: SparkSession, source: str, vertices: DataFrame, t
     bad = checked.where(~ok).select(
         "src", "dst", F.when(F.col("_s").isNull(), F.lit("unknown src")).otherwise(F.lit("unknown dst"))
         .alias("reason"))
-    _run(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
+    run_until_caught_up(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
 
     ends = checked.where(ok).select(F.explode(F.array(
         F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
@@ -75,10 +76,5 @@ def edge_degrees_stream(spark: SparkSession, source: str, vertices: DataFrame, t
     totals = ends.groupBy("id").agg(F.sum("i").cast("bigint").alias("in_degree"),
                                     F.sum("o").cast("bigint").alias("out_degree"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = snapshots.read_current(batch.sparkSession, table, DEGREES)
-        kept = current.join(batch.select("id"), "id", "left_anti")
-        snapshots.commit(kept.unionByName(batch), table, batch_id)
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(merge), f"{checkpoint}/degrees")
-    return snapshots.read_current(spark, table, DEGREES)
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(commit_updates(table)), f"{checkpoint}/degrees")
+    return latest_updates(spark, table, DEGREES, ["id"])

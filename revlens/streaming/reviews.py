@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from revlens.operators.dedup import last_per_key
 from revlens.sources import schemas, snapshots
 from revlens.sources.ingest import quarantined_reviews, valid_reviews
 from revlens.sources.upserts import upsert_latest
@@ -28,7 +29,7 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
             .option("latestFirst", False).parquet(source))
 
 
-def _run(writer, checkpoint: str):
+def run_until_caught_up(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -52,11 +53,11 @@ def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, q
     neither re-emits nor loses rows, and the file sink's commit log makes the append exactly-once.
     """
     raw = read_stream(spark, source, schemas.REVIEW)
-    _run(quarantined_reviews(raw).writeStream.format("parquet").option("path", quarantine),
+    run_until_caught_up(quarantined_reviews(raw).writeStream.format("parquet").option("path", quarantine),
          f"{checkpoint}/quarantine")
     emitted = valid_reviews(raw).groupBy("review_id").applyInPandasWithState(
         _first_arrival, schemas.CLEAN_REVIEW, STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(emitted.writeStream.format("parquet").outputMode("append").option("path", sink), f"{checkpoint}/dedup")
+    run_until_caught_up(emitted.writeStream.format("parquet").outputMode("append").option("path", sink), f"{checkpoint}/dedup")
     return spark.read.schema(schemas.CLEAN_REVIEW).parquet(sink)
 
 
@@ -70,10 +71,25 @@ def upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str)
     if snapshots.latest_version(spark, table) is None:
         snapshots.commit(spark.createDataFrame([], schemas.CLEAN_REVIEW), table, 0)
     raw = read_stream(spark, source, schemas.REVIEW)
-    _run(raw.writeStream.foreachBatch(merge), checkpoint)
+    run_until_caught_up(raw.writeStream.foreachBatch(merge), checkpoint)
     return snapshots.read_current(spark, table, schemas.CLEAN_REVIEW)
 
 
+def commit_updates(table: str):
+    """A foreachBatch function committing a batch's updated rows as snapshot ``batch_id`` of ``table``."""
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        snapshots.commit(batch.withColumn("_version", F.lit(batch_id).cast("long")), table, batch_id)
+
+    return commit
+
+
+def latest_updates(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current rows of an update-committed table: per key the row of the latest batch."""
+    with_version = T.StructType(schema.fields + [T.StructField("_version", T.LongType())])
+    rows = snapshots.read_all(spark, table, with_version)
+    return last_per_key(rows, keys, "_version").select(*schema.fieldNames())
+
+
 BUSINESS_TOTALS = T.StructType([
     T.StructField("business_id", T.StringType()), T.StructField("n_reviews", T.LongType()),
     T.StructField("stars_sum", T.LongType()),
@@ -83,21 +99,15 @@ BUSINESS_TOTALS = T.StructType([
 def business_totals_stream(spark: SparkSession, emitted: str, table: str, checkpoint: str) -> DataFrame:
     """Running review count and star sum per business over the deduplicated review stream at ``emitted``.
 
-    The totals live in the state store; each micro-batch's updated businesses are merged into the snapshot
-    table, versioned by batch id.
+    The totals live in the state store, which emits the full running totals of the businesses a micro-batch
+    touched; only those rows are committed, versioned by batch id, so a micro-batch costs its own size and a
+    replayed one is a no-op. Readers keep each business's latest row.
     """
     stream = spark.readStream.schema(schemas.CLEAN_REVIEW).parquet(emitted)
     totals = stream.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"),
                                                 F.sum("stars").alias("stars_sum"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_v", F.lit(batch_id))
-        current = snapshots.read_current(batch.sparkSession, table, BUSINESS_TOTALS).withColumn("_v", F.lit(-1))
-        kept = current.join(rows.select("business_id"), "business_id", "left_anti")
-        snapshots.commit(kept.unionByName(rows).drop("_v"), table, batch_id)
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    out = snapshots.read_current(spark, table, BUSINESS_TOTALS)
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(commit_updates(table)), checkpoint)
+    out = latest_updates(spark, table, BUSINESS_TOTALS, ["business_id"])
     return out.withColumn("mean_stars", F.col("stars_sum") / F.col("n_reviews"))
 
 
@@ -112,8 +122,8 @@ def late_window_counts_stream(spark: SparkSession, source: str, table: str, chec
     """Reviews per business and review week (weeks start on Monday) with a watermark on the review date.
 
     Rows whose review date is older than the watermark (the latest review date seen, minus ``watermark``)
-    arrive too late and are dropped; a review_id repeated within the watermark is counted once. Updated week
-    counts are merged into the snapshot table after every micro-batch.
+    arrive too late and are dropped; a review_id repeated within the watermark is counted once. Each
+    micro-batch commits the week counts it updated; readers keep the latest count per business and week.
     """
     raw = read_stream(spark, source, schemas.REVIEW)
     rows = valid_reviews(raw).withColumn("event_time", F.col("review_date").cast("timestamp"))
@@ -122,10 +132,5 @@ def late_window_counts_stream(spark: SparkSession, source: str, table: str, chec
         F.count(F.lit(1)).alias("n_reviews"))
     counts = counts.select("business_id", F.to_date(F.col("w.start")).alias("week_start"), "n_reviews")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = snapshots.read_current(batch.sparkSession, table, WEEK_COUNTS)
-        kept = current.join(batch.select("business_id", "week_start"), ["business_id", "week_start"], "left_anti")
-        snapshots.commit(kept.unionByName(batch), table, batch_id)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return snapshots.read_current(spark, table, WEEK_COUNTS)
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(commit_updates(table)), checkpoint)
+    return latest_updates(spark, table, WEEK_COUNTS, ["business_id", "week_start"])
