@@ -35,3 +35,16 @@ def test_merge_latest_ignores_older_versions(spark):
     target = spark.createDataFrame([("a", "t", "5")], SCHEMA)
     batch = spark.createDataFrame([("a", "b", "4")], SCHEMA)
     assert [r.v for r in merge_latest(target, batch, "k", "ver").collect()] == ["t"]
+
+
+def test_update_commits_read_latest_row_per_key(spark):
+    from revlens.streaming.reviews import commit_updates, latest_updates
+
+    table = tempfile.mkdtemp(prefix="revlens-snap-") + "/t"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    commit = commit_updates(table)
+    commit(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    commit(spark.createDataFrame([("a", 3)], schema), 1)
+    commit(spark.createDataFrame([("a", 99)], schema), 1)
+    got = {r.k: r.n for r in latest_updates(spark, table, schema, ["k"]).collect()}
+    assert got == {"a": 3, "b": 1}
