@@ -56,7 +56,7 @@ def repeated_anchors(docs: DataFrame, symbols: Callable[[str], np.ndarray], leng
 
     found = staged(docs.select("key", "text").mapInPandas(run, "key bigint, anchors array<bigint>"))
     each = found.select("key", F.explode("anchors").alias("anchor"))
-    repeated = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    repeated = staged(each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     return each.join(repeated, "anchor", "left_semi").groupBy(F.col("key").alias("hit")).agg(F.collect_set("anchor").alias("anchors"))
 
 
