@@ -30,9 +30,13 @@ def plain_words(text: Column) -> Column:
 
 
 def windows(w: Column, n: int) -> Column:
-    """Hash of each run of ``n`` words, by its start."""
-    return F.when(F.size(w) >= n, F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: F.xxhash64(
-        *[F.get(w, i + k) for k in range(n)])))
+    """Hash of each run of ``n`` words, by its start, put together from the hashes of shorter runs."""
+    h, size = F.transform(w, lambda x: F.xxhash64(x)), 1
+    while size < n:
+        step = min(size, n - size)
+        h = let(h, lambda runs: F.transform(runs, lambda x, i: F.xxhash64(x, F.get(runs, i + step))))
+        size += step
+    return F.when(F.size(w) >= n, F.slice(h, 1, F.size(w) - n + 1))
 
 
 def item_windows(items: DataFrame, n: int = WINDOW) -> DataFrame:
