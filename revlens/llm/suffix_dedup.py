@@ -17,6 +17,7 @@ from itertools import count, groupby
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ PASSAGE_BYTES = 400
 ANCHOR_BYTES = 64
 # Suffixes of one group kept in memory.
 IN_MEMORY = 50_000
+# Rows a task hands on together, and contexts it remembers having sent.
+ROWS_AT_ONCE = 10_000
+CONTEXTS_KNOWN = 500_000
 
 BYTE_HASHES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
 
@@ -113,35 +117,53 @@ def _span(suffix: tuple, shared: int, depth: int, reach: int, length: int) -> It
 
 
 def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
-    """(key, start, end): bytes of ``docs`` (key, text) in passages of ``length`` bytes that also start elsewhere."""
+    """(key, start, end): bytes of ``docs`` (key, text) in passages of ``length`` bytes that also start elsewhere.
+
+    Copies of a text give an anchor the same surroundings, its context. A task sends each context on for sorting once,
+    and every place of it only by number; places that share a context are repeated as a whole.
+    """
     hits = staged(repeated_anchors(docs, byte_symbols, length, ANCHOR_BYTES))
+    columns = ["anchor", "context", "key", "at", "nearest", "farthest", "before", "text"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent, rows = set(), []
         for b in batches:
-            rows = []
             for key, text, wanted in zip(b["key"], b["text"], b["anchors"]):
                 raw = text.encode("utf-8")
                 hashes, at, first, last = anchored_runs(byte_symbols(text), length, ANCHOR_BYTES)
                 for k in np.flatnonzero(np.isin(hashes, wanted)):
                     m, lo, hi = int(at[k]), int(first[k]), int(last[k])
-                    rows.append((int(hashes[k]), key, m, m - hi, raw[lo:m][::-1], raw[m:hi + length]))
-            yield pd.DataFrame(rows, columns=["anchor", "key", "at", "nearest", "before", "text"])
+                    context = xxhash.xxh64_intdigest(raw[lo:hi + length], m - hi) - 2**63
+                    new = context not in sent
+                    rows.append((int(hashes[k]), context, key, m, m - hi, m - lo, *((raw[lo:m][::-1], raw[m:hi + length]) if new else (None, None))))
+                    sent.add(context)
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+                if len(sent) >= CONTEXTS_KNOWN:
+                    sent.clear()
+        yield pd.DataFrame(rows, columns=columns)
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (r for b in batches for r in b.itertuples(index=False, name=None))
         found = []
-        for _, group in groupby(rows, key=lambda r: r[0]):
-            for span in repeated_spans((r[1:] for r in group), length):
-                found.append(span)
-                if len(found) >= IN_MEMORY:
-                    yield pd.DataFrame(found, columns=["key", "start", "end"])
+        for anchor, group in groupby(rows, key=lambda r: r[0]):
+            for context, start, end in repeated_spans(((r[1], 0, *r[2:]) for r in group), length):
+                found.append((anchor, context, start, end))
+                if len(found) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(found, columns=["anchor", "context", "start", "end"])
                     found = []
-        yield pd.DataFrame(found, columns=["key", "start", "end"])
-
-    contexts = docs.join(hits, F.col("key") == F.col("hit")).select("key", "text", "anchors").mapInPandas(
-        cut, "anchor bigint, key bigint, at bigint, nearest bigint, before binary, text binary")
-    return contexts.repartition("anchor").sortWithinPartitions("anchor", "text").mapInPandas(
-        sort, "key bigint, start bigint, end bigint")
+        yield pd.DataFrame(found, columns=["anchor", "context", "start", "end"])
+
+    places = staged(docs.join(hits, F.col("key") == F.col("hit")).select("key", "text", "anchors").mapInPandas(
+        cut, "anchor bigint, context bigint, key bigint, at bigint, nearest bigint, farthest bigint, before binary, text binary"))
+    copied = places.groupBy("anchor", "context", "nearest", "farthest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "anchor", "context", (-F.col("farthest")).alias("start"), (length - F.col("nearest")).alias("end"))
+    similar = places.where("text is not null").select("anchor", "context", "nearest", "before", "text").repartition(
+        "anchor").sortWithinPartitions("anchor", "text").mapInPandas(sort, "anchor bigint, context bigint, start bigint, end bigint")
+    spans = staged(copied.unionByName(similar))
+    return places.select("anchor", "context", "key", "at").join(spans, ["anchor", "context"]).select(
+        "key", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
 
 
 def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
