@@ -21,9 +21,12 @@ from revlens.llm.common import documents, row_key, staged
 from revlens.llm.repeats import anchored_runs, merged, repeated_anchors, with_spans
 
 PASSAGE_WORDS = 13
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 8
 # Stretches of text in one subtree; beyond that, prefixes are lengthened.
 GROUP_ROWS = 20_000
+# Rows a task hands on together, and contexts it remembers having sent.
+ROWS_AT_ONCE = 10_000
+CONTEXTS_KNOWN = 500_000
 NO_ID = 2**63 - 1
 
 
@@ -32,51 +35,64 @@ def word_symbols(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def deep_nodes(stretches: list[tuple[int, int, int, bytes]], smallest: dict[bytes, int], length: int) -> Iterator[tuple[int, int, int]]:
-    """(key, start, end) of passages below a deep node that also holds a smaller doc_id.
+def deep_nodes(stretches: list[tuple], smallest: dict[bytes, int], length: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(anchor, context, start, end, least) of passages below a deep node whose smallest doc_id, ``least``, is smaller.
 
-    ``stretches`` are (doc_id, key, start, words) of one group. ``smallest`` keeps the smallest doc_id of each node for
-    the group's further stretches, which follow in order of doc_id.
+    ``stretches`` are (doc_id, anchor, context, start, words) of one group. ``smallest`` keeps the smallest doc_id of each
+    node for the group's further stretches, which follow in order of doc_id.
     """
     suffixes = []
-    for doc_id, key, start, text in stretches:
+    for doc_id, anchor, context, start, text in stretches:
         words = text.split(b" ")
-        suffixes += [(b" ".join(words[k:k + length]), doc_id, key, start + k) for k in range(len(words) - length + 1)]
+        suffixes += [(b" ".join(words[k:k + length]), doc_id, anchor, context, start + k) for k in range(len(words) - length + 1)]
     suffixes.sort()
     for node, members in groupby(suffixes, key=lambda s: s[0]):
-        for _, doc_id, key, start in members:
-            if smallest.setdefault(node, doc_id) < doc_id:
-                yield key, start, start + length
+        for _, doc_id, anchor, context, start in members:
+            if (least := smallest.setdefault(node, doc_id)) < doc_id:
+                yield anchor, context, start, start + length, least
 
 
 def earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """(key, start, end): words of ``docs`` (key, doc_id, text) in passages that a smaller doc_id also holds."""
+    """(key, start, end): words of ``docs`` (key, doc_id, text) in passages that a smaller doc_id also holds.
+
+    Copies of a text give the same stretch of words, its context. A task sends a context on to the trees only with ever
+    smaller doc_ids, and every place of it by number; what a tree finds holds for all places with a larger doc_id.
+    """
     hits = staged(repeated_anchors(docs, word_symbols, length, ANCHOR_WORDS))
     large = hits.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") > GROUP_ROWS).select(F.col("anchor").alias("large"))
+    columns = ["anchor", "context", "doc_id", "key", "start", "size", "words"]
+    found_columns = ["anchor", "context", "start", "end", "least"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent, rows = {}, []
         for b in batches:
-            rows = []
             for key, doc_id, text, wanted in zip(b["key"], b["doc_id"], b["text"], b["anchors"]):
                 words = text.encode("utf-8").split()
                 hashes, _, first, last = anchored_runs(word_symbols(text), length, ANCHOR_WORDS)
                 for k in np.flatnonzero(np.isin(hashes, wanted)):
-                    rows.append((int(hashes[k]), doc_id, key, int(first[k]), b" ".join(words[first[k]:last[k] + length])))
-            yield pd.DataFrame(rows, columns=["prefix", "doc_id", "key", "start", "words"])
+                    stretch = b" ".join(words[first[k]:last[k] + length])
+                    context = xxhash.xxh64_intdigest(stretch) - 2**63
+                    new = doc_id < sent.get(context, NO_ID + 1)
+                    rows.append((int(hashes[k]), context, doc_id, key, int(first[k]), int(last[k] - first[k]) + length, stretch if new else None))
+                    if new:
+                        sent[context] = doc_id
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+                if len(sent) >= CONTEXTS_KNOWN:
+                    sent.clear()
+        yield pd.DataFrame(rows, columns=columns)
 
     def lengthen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for large, prefix, doc_id, key, start, text in b.itertuples(index=False, name=None):
-                if not large:
-                    rows.append((prefix, doc_id, key, start, text))
-                    continue
+            for anchor, context, doc_id, text in b.itertuples(index=False, name=None):
                 words = text.split(b" ")
                 for k in range(len(words) - length + 1):
                     passage = b" ".join(words[k:k + length])
-                    rows.append((xxhash.xxh64_intdigest(passage) - 2**63, doc_id, key, start + k, passage))
-            yield pd.DataFrame(rows, columns=["prefix", "doc_id", "key", "start", "words"])
+                    rows.append((xxhash.xxh64_intdigest(passage) - 2**63, doc_id, anchor, context, k, passage))
+            yield pd.DataFrame(rows, columns=["prefix", "doc_id", "anchor", "context", "start", "words"])
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (r for b in batches for r in b.itertuples(index=False, name=None))
@@ -84,18 +100,27 @@ def earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
         for _, group in groupby(rows, key=lambda r: r[0]):
             smallest: dict[bytes, int] = {}
             while part := [r[1:] for r in islice(group, GROUP_ROWS)]:
-                found += deep_nodes(part, smallest, length)
-                if len(found) >= GROUP_ROWS:
-                    yield pd.DataFrame(found, columns=["key", "start", "end"])
-                    found = []
-        yield pd.DataFrame(found, columns=["key", "start", "end"])
-
-    stretch = "prefix bigint, doc_id bigint, key bigint, start bigint, words binary"
-    stretches = docs.join(hits, F.col("key") == F.col("hit")).select("key", "doc_id", "text", "anchors").mapInPandas(cut, stretch)
-    marked = stretches.join(F.broadcast(staged(large)), F.col("prefix") == F.col("large"), "left").select(
-        F.col("large").isNotNull().alias("large"), "prefix", "doc_id", "key", "start", "words")
-    return marked.mapInPandas(lengthen, stretch).repartition("prefix").sortWithinPartitions("prefix", "doc_id").mapInPandas(
-        grow, "key bigint, start bigint, end bigint")
+                for node in deep_nodes(part, smallest, length):
+                    found.append(node)
+                    if len(found) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(found, columns=found_columns)
+                        found = []
+        yield pd.DataFrame(found, columns=found_columns)
+
+    places = staged(docs.join(hits, F.col("key") == F.col("hit")).select("key", "doc_id", "text", "anchors").mapInPandas(
+        cut, "anchor bigint, context bigint, doc_id bigint, key bigint, start bigint, size bigint, words binary"))
+    copied = places.groupBy("anchor", "context", "size").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").select("anchor", "context", F.lit(0).cast("bigint").alias("start"), F.col("size").alias("end"), "least")
+    sent, large = places.where("words is not null"), staged(large)
+    short = sent.join(large, F.col("anchor") == F.col("large"), "left_anti").select(
+        F.col("anchor").alias("prefix"), "doc_id", "anchor", "context", F.lit(0).cast("bigint").alias("start"), "words")
+    longer = sent.join(large, F.col("anchor") == F.col("large"), "left_semi").select("anchor", "context", "doc_id", "words").mapInPandas(
+        lengthen, "prefix bigint, doc_id bigint, anchor bigint, context bigint, start bigint, words binary")
+    nodes = short.unionByName(longer).repartition("prefix").sortWithinPartitions("prefix", "doc_id").mapInPandas(
+        grow, "anchor bigint, context bigint, start bigint, end bigint, least bigint")
+    spans = staged(copied.unionByName(nodes).withColumnRenamed("start", "from"))
+    return places.select("anchor", "context", "doc_id", "key", "start").join(spans, ["anchor", "context"]).where(
+        "doc_id > least").select("key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
 
 
 def without_earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
