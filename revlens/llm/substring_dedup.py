@@ -56,7 +56,7 @@ def earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """(key, start, end): words of ``docs`` (key, doc_id, text) in passages that a smaller doc_id also holds.
 
     Copies of a text give the same stretch of words, its context. A task sends a context on to the trees only with ever
-    smaller doc_ids, and every place of it by number; what a tree finds holds for all places with a larger doc_id.
+    smaller doc_ids, and every place of it by number. The place with the smallest doc_id loses what the trees find, all later ones everything.
     """
     hits = staged(repeated_anchors(docs, word_symbols, length, ANCHOR_WORDS))
     large = hits.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(
@@ -109,8 +109,8 @@ def earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
 
     places = staged(docs.join(hits, F.col("key") == F.col("hit")).select("key", "doc_id", "text", "anchors").mapInPandas(
         cut, "anchor bigint, context bigint, doc_id bigint, key bigint, start bigint, size bigint, words binary"))
-    copied = places.groupBy("anchor", "context", "size").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1").select("anchor", "context", F.lit(0).cast("bigint").alias("start"), F.col("size").alias("end"), "least")
+    copied = staged(places.groupBy("anchor", "context").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select("anchor", "context", "first"))
     sent, large = places.where("words is not null"), staged(large)
     short = sent.join(large, F.col("anchor") == F.col("large"), "left_anti").select(
         F.col("anchor").alias("prefix"), "doc_id", "anchor", "context", F.lit(0).cast("bigint").alias("start"), "words")
@@ -118,9 +118,12 @@ def earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
         lengthen, "prefix bigint, doc_id bigint, anchor bigint, context bigint, start bigint, words binary")
     nodes = short.unionByName(longer).repartition("prefix").sortWithinPartitions("prefix", "doc_id").mapInPandas(
         grow, "anchor bigint, context bigint, start bigint, end bigint, least bigint")
-    spans = staged(copied.unionByName(nodes).withColumnRenamed("start", "from"))
-    return places.select("anchor", "context", "doc_id", "key", "start").join(spans, ["anchor", "context"]).where(
-        "doc_id > least").select("key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
+    nodes = staged(nodes.withColumnRenamed("start", "from"))
+    marked = places.select("anchor", "context", "doc_id", "key", "start", "size").join(copied, ["anchor", "context"], "left")
+    later = marked.where("doc_id > first").select("key", "start", (F.col("start") + F.col("size")).alias("end"))
+    first = marked.where("first is null or doc_id = first").join(nodes, ["anchor", "context"]).where("doc_id > least").select(
+        "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
+    return later.unionByName(first)
 
 
 def without_earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:

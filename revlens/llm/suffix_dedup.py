@@ -157,11 +157,11 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame
 
     places = staged(docs.join(hits, F.col("key") == F.col("hit")).select("key", "text", "anchors").mapInPandas(
         cut, "anchor bigint, context bigint, key bigint, at bigint, nearest bigint, farthest bigint, before binary, text binary"))
-    copied = places.groupBy("anchor", "context", "nearest", "farthest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "anchor", "context", (-F.col("farthest")).alias("start"), (length - F.col("nearest")).alias("end"))
+    copied = staged(places.groupBy("anchor", "context", "nearest", "farthest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "anchor", "context", (-F.col("farthest")).alias("start"), (length - F.col("nearest")).alias("end")))
     similar = places.where("text is not null").select("anchor", "context", "nearest", "before", "text").repartition(
         "anchor").sortWithinPartitions("anchor", "text").mapInPandas(sort, "anchor bigint, context bigint, start bigint, end bigint")
-    spans = staged(copied.unionByName(similar))
+    spans = staged(copied.unionByName(similar.join(copied, ["anchor", "context"], "left_anti")))
     return places.select("anchor", "context", "key", "at").join(spans, ["anchor", "context"]).select(
         "key", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
 
