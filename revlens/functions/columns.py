@@ -14,7 +14,7 @@ ASCII_PUNCTUATION = "\\p{Punct}"
 WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 # A weekly check-in slot written Day-H:N: a weekday name, hour 0-23 without padding, a positive count.
-CHECKIN_ENTRY = "^(Sun|Mon|Tue|Wed|Thu|Fri|Sat)-(0|[1-9]|1[0-9]|2[0-3]):([1-9][0-9]{0,17})$"
+CHECKIN_ENTRY = "^(Sun|Mon|Tue|Wed|Thu|Fri|Sat)-(0|[1-9]|1[0-9]|2[0-3]):([1-9][0-9]*)\\z"
 
 
 def hash_bucket(key: Column | str, seed: int = 42, buckets: int = 100) -> Column:

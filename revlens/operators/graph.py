@@ -66,7 +66,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every component of ``e`` is a star around its smallest vertex."""
-    centres = e.select(F.col("a").alias("b"))
+    centres = e.select(F.col("a").alias("b")).distinct()
     leaf_is_centre = e.join(centres, "b", "left_semi").limit(1).count() > 0
     if leaf_is_centre:
         return False

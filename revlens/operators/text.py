@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from revlens.functions.columns import split_tokens, strip_punctuation
 from revlens.operators.topk import top_n
-from revlens.workspace import bounded_broadcast
 
 # Spark ML's default English stop list (StopWordsRemover.loadDefaultStopWords("english")), 181 words in its order.
 ENGLISH_STOP_WORDS = (
@@ -50,7 +49,6 @@ BOOSTER_DAMPING = (1.0, 0.95, 0.9)
 BEFORE_CONTRAST = 0.5
 COMPOUND_ALPHA = 15.0
 
-MAX_LEXICON_ROWS = 2_000_000
 
 
 # ---------------------------------------------------------------- cleaning and tokens
@@ -74,8 +72,7 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
 
 def stop_word_column(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     """Raw text lower-cased and split, stop words removed ignoring case; empty tokens are not stop words."""
-    stops = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(split_tokens(text), lambda x: ~F.array_contains(stops, F.lower(x)))
+    return F.filter(split_tokens(text), lambda x: ~F.lower(x).isin(*stop_words))
 
 
 def stop_word_terms(reviews: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
@@ -85,21 +82,12 @@ def stop_word_terms(reviews: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFr
 
 # ---------------------------------------------------------------- lexicons
 
-def spread(df: DataFrame, key: str = "review_id") -> DataFrame:
-    """Hash-partition ``df`` by ``key`` over the cluster's cores when its input arrives in fewer splits than that,
-    so the CPU-heavy text work is not left to a few tasks; inputs with enough splits pass unchanged (the current
-    review table already comes partitioned by review_id)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
-
-
 def _sentiment_entries(lexicon: DataFrame) -> DataFrame:
-    return bounded_broadcast(lexicon.select("token", F.col("kind").alias("_kind"), F.col("value").alias("_value")),
-                             MAX_LEXICON_ROWS)
+    return lexicon.select("token", F.col("kind").alias("_kind"), F.col("value").alias("_value"))
 
 
 def _tag_entries(tag_lexicon: DataFrame) -> DataFrame:
-    return bounded_broadcast(tag_lexicon.select("token", F.col("tag").alias("_tag")), MAX_LEXICON_ROWS)
+    return tag_lexicon.select("token", F.col("tag").alias("_tag"))
 
 
 def rule_tag(token: Column) -> Column:
@@ -219,7 +207,7 @@ def pos_counts(tokens: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
     The distinct tokens of each review probe the tag lexicon through a broadcast hash join and are counted back
     per review; the rows stay partitioned by review_id, so there is no shuffle after the input's own.
     """
-    distinct = spread(tokens).select("review_id", F.explode_outer(F.array_distinct("tokens")).alias("token"))
+    distinct = tokens.select("review_id", F.explode_outer(F.array_distinct("tokens")).alias("token"))
     tagged = distinct.join(_tag_entries(tag_lexicon), "token", "left")
     return tagged.groupBy("review_id").agg(*_tag_sets()).select("review_id", *_tag_counts())
 
@@ -227,7 +215,7 @@ def pos_counts(tokens: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
 def sentiment(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(review_id, neg, neu, pos, compound) of a (review_id, tokens) table: every token probes the lexicon
     through a broadcast hash join, and each review's hits are scored together."""
-    hits = _exploded(spread(tokens), ["review_id"]).join(_sentiment_entries(lexicon), "token", "left")
+    hits = _exploded(tokens, ["review_id"]).join(_sentiment_entries(lexicon), "token", "left")
     grouped = hits.groupBy("review_id").agg(F.first("_n").alias("_n"), _hits())
     return _scored(grouped, ["review_id"]).select("review_id", *sentiment_columns())
 
@@ -240,7 +228,7 @@ def text_features(reviews: DataFrame, lexicon: DataFrame, tag_lexicon: DataFrame
     aggregation per review (no shuffle when the reviews arrive partitioned by review_id) gathers the lexicon hits
     in token order and the distinct tokens of each tag.
     """
-    split = spread(reviews).select("review_id", "business_id", F.col("useful").alias("label"),
+    split = reviews.select("review_id", "business_id", F.col("useful").alias("label"),
                                    split_tokens(strip_punctuation(F.col("text"))).alias("_parts"))
     num, tokens = token_columns(F.col("_parts"))
     tok = split.select("review_id", "business_id", "label", num.alias("num"), tokens.alias("tokens"))

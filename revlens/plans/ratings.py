@@ -13,10 +13,8 @@ from revlens.operators.topk import top_k_per_group
 from revlens.plans import common
 from revlens.sources.tables import load
 from revlens.sources.ingest import CURRENT_REVIEWS_SQL, FIRST_BUSINESSES_SQL, FIRST_PROFILES_SQL
-from revlens.workspace import bounded_broadcast, checkpoint, output_dir, write_table
+from revlens.workspace import checkpoint, output_dir, write_table
 
-# The most rows of a side that is broadcast to every task of a cross product.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 # ---------------------------------------------------------------- weighted mean baseline
@@ -229,7 +227,7 @@ def recommend_business_by_weighted_mean(spark: SparkSession, root: str, k: int =
                                                 F.col("average_stars").alias("a_u"))
     biz = common.businesses(spark, root).select("business_id", F.col("review_count").alias("n_b"),
                                                 F.col("stars").alias("a_b"))
-    pairs = target_users(spark, root).join(users, "user_id").crossJoin(bounded_broadcast(biz, MAX_BROADCAST_ROWS))
+    pairs = target_users(spark, root).join(users, "user_id").crossJoin(biz)
     scored = pairs.select("user_id", "business_id",
                           R.weighted_mean(F.col("n_u"), F.col("a_u"), F.col("n_b"), F.col("a_b")).alias("score"))
     return best_per_user(scored, k).select("user_id", "business_id", "score", "rank")

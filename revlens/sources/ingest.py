@@ -141,12 +141,13 @@ def checkin_entries(checkin: DataFrame, business: DataFrame) -> DataFrame:
     last = last_per_key(checkin.where(F.col("business_id").isNotNull()), ["business_id"], "_id")
     known = last.join(business.select("business_id").distinct(), "business_id", "left_semi")
     entries = known.select("business_id", F.col("_id").alias("loaded_id"), F.explode("time").alias("entry"))
-    ok = F.coalesce(F.col("entry").rlike(CHECKIN_ENTRY), F.lit(False))
+    count = F.regexp_extract("entry", CHECKIN_ENTRY, 3).try_cast("bigint")
+    ok = F.coalesce(F.col("entry").rlike(CHECKIN_ENTRY) & count.isNotNull(), F.lit(False))
     return entries.select(
         "business_id", "loaded_id", "entry",
         F.when(ok, checkin_day(F.col("entry"))).alias("day"),
         F.when(ok, F.regexp_extract("entry", CHECKIN_ENTRY, 2).cast("int")).alias("hour"),
-        F.when(ok, F.regexp_extract("entry", CHECKIN_ENTRY, 3).cast("bigint")).alias("checkins"),
+        F.when(ok, count).alias("checkins"),
     )
 
 

@@ -67,3 +67,13 @@ def test_checkin_entry_rules(spark):
     assert parsed == {("b1", 0, 0): 5, ("b1", 6, 23): 1}
     bad = sorted(r.entry for r in ingest.malformed_checkins(entries).collect())
     assert bad == sorted(["Mon-08:1", "sat-3:1", "Tue-24:1", "Wed-5:0", " Thu-5:1", "Fri-5:", "Fri-5:x", ""])
+
+
+def test_checkin_counts_may_fill_a_bigint(spark):
+    # Made-up entries: the largest counts and a trailing line break.
+    entries = ["Mon-5:1234567890123456789", "Mon-6:99999999999999999999", "Mon-7:3\n"]
+    checkin = spark.createDataFrame([("c1", "b1", entries, "checkin")], "_id string, business_id string, time array<string>, type string")
+    business = spark.createDataFrame([("b1",)], "business_id string")
+    found = ingest.checkin_entries(checkin, business)
+    assert [r.checkins for r in ingest.parsed_checkins(found).collect()] == [1234567890123456789]
+    assert sorted(r.entry for r in ingest.malformed_checkins(found).collect()) == entries[1:]
