@@ -35,6 +35,18 @@ def word_symbols(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def unknown(group: Iterator[tuple], known: set[tuple]) -> Iterator[tuple]:
+    """The stretches of ``group`` (prefix, doc_id, anchor, context, start, words), which come in order of doc_id, without
+    those of a context met before: its later places lose everything whatever the trees find."""
+    for _, *stretch in group:
+        place = tuple(stretch[1:4])
+        if place not in known:
+            if len(known) >= CONTEXTS_KNOWN:
+                known.clear()
+            known.add(place)
+            yield tuple(stretch)
+
+
 def deep_nodes(stretches: list[tuple], smallest: dict[bytes, int], length: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(anchor, context, start, end, least) of passages below a deep node whose smallest doc_id, ``least``, is smaller.
 
@@ -99,7 +111,8 @@ def earlier_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
         found = []
         for _, group in groupby(rows, key=lambda r: r[0]):
             smallest: dict[bytes, int] = {}
-            while part := [r[1:] for r in islice(group, GROUP_ROWS)]:
+            known: set[tuple] = set()
+            while part := list(islice(unknown(group, known), GROUP_ROWS)):
                 for node in deep_nodes(part, smallest, length):
                     found.append(node)
                     if len(found) >= ROWS_AT_ONCE:
