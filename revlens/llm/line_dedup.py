@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from revlens.llm.common import documents, packed, row_key, staged, with_text
 
 MIN_SITES = 6
-# Shorter lines recur by chance; they are not boilerplate.
-MIN_LINE_WORDS = 4
 SKETCH_LOG_K = 10
 # Estimates within this factor of the threshold are counted exactly; it is over ten standard errors.
 NEAR = 1.5
 
-LONG_LINE = "[^\\x20\\x09-\\x0D]+(?:[\\x20\\x09-\\x0D]+[^\\x20\\x09-\\x0D]+){%d}"
+# Blank lines part paragraphs; every other line holds a word and can be boilerplate, however short it is.
+WORD = "[^\\x20\\x09-\\x0D]"
 
 
 def text_lines(text: Column) -> Column:
@@ -43,10 +42,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     """``docs`` (doc_id, text, source and any others) as (row, kept, n_lines, n_removed), where ``kept`` is the text
     without boilerplate lines. Null text stays null; a document left without lines keeps its row with empty text.
     A null source counts as one site."""
-    long_line = LONG_LINE % (MIN_LINE_WORDS - 1)
     rows = packed(docs).withColumn("key", row_key())
     lines = staged(rows.select("key", "doc_id", F.col("row")["source"].alias("site"), F.posexplode(text_lines(F.col("text"))))
-                   .where(F.col("col").rlike(long_line))
+                   .where(F.col("col").rlike(WORD))
                    .select("key", "site", "pos", F.struct(F.xxhash64("col").alias("a"), F.hash("col").alias("b")).alias("line"),
                            F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key", "pos").alias("place")))
     boilerplate = staged(spread_lines(lines, min_sites))

@@ -80,6 +80,13 @@ def test_lines_of_many_sites_stay_once(spark):
     assert got[54].text == few[4][1] and got[40].text is None and got[41].text == ""
 
 
+def test_short_lines_of_many_sites_stay_once(spark):
+    rows = [(k, f"{sentences(k, 9)}\n\nAll rights reserved.\nHome\n\nshop {k % 5}", "en", f"s{k}.example") for k in range(20)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(spark, rows)).collect()}
+    assert got[0] == rows[0][1]
+    assert all(got[k] == f"{sentences(k, 9)}\n\n\nshop {k % 5}" for k in range(1, 20))
+
+
 def item_table(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
