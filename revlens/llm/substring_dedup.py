@@ -1,9 +1,8 @@
-"""Removing word passages that an earlier document already holds, with prefix-partitioned suffix trees.
+"""Removing word passages that an earlier document already holds.
 
-Suffixes of all texts are split into groups by a prefix, and each group forms its own subtree. Only suffixes near an
-anchor that repeats (see ``repeats``) can meet in a deep node; they are grouped by that anchor. Where an anchor has too
-many suffixes for memory, the prefix is lengthened to the whole passage. Suffixes in sorted order that agree in
-``PASSAGE_WORDS`` words lie below one internal node of at least that depth, and the smallest doc_id there keeps the text.
+Every passage of ``PASSAGE_WORDS`` words that occurs again is found by sorting, group by group. Only passages near an
+anchor that repeats (see ``repeats``) can be equal; they are grouped by that anchor. Where an anchor has too many for
+memory, they are grouped by a hash of the whole passage. Of equal passages, the one with the smallest doc_id keeps its text.
 """
 
 from __future__ import annotations
