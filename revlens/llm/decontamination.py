@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import documents, let, packed, row_key, staged, with_text
+from revlens.llm.common import documents, let, row_key, staged
 from revlens.sources.tables import table_path
 
 WINDOW = 10
@@ -20,6 +20,7 @@ BROADCAST_WINDOWS = 500_000
 MAX_HIT_SHARE = 0.5
 
 # Words are ASCII letters and digits and everything beyond ASCII.
+WORD = "[0-9A-Za-z\\x{80}-\\x{10FFFF}]+"
 NO_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,25 +53,26 @@ def item_windows(items: DataFrame, n: int = WINDOW) -> DataFrame:
 
 
 def with_hits(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """``rows`` (key, w, ...) with ``covered``, the positions of words inside benchmark windows in order, and ``items``,
-    the ids of the items found, sorted as strings. Both are empty where nothing was found."""
+    """``rows`` (key, text, ...) with ``covered``, the positions of words inside benchmark windows in order, and ``items``,
+    the ids of the items found, sorted as strings. Both are empty where nothing was found. Each text is carried once, and its
+    words are split again only where something was found."""
     known = staged(item_windows(items))
     n, lengths = known.agg(F.count(F.lit(1)), F.sort_array(F.collect_set("length"))).first()
     parts = -(-n // BROADCAST_WINDOWS)
     found = rows.sparkSession.createDataFrame([], "key bigint, at int, passage array<string>, items array<string>")
     for length in lengths:
-        probes = rows.select("key", F.posexplode(windows(F.col("w"), length)).alias("at", "probe"))
+        probes = rows.select("key", F.posexplode(windows(plain_words(F.col("text")), length)).alias("at", "probe"))
         for part in range(parts):
             some = known.where((F.col("length") == length) & (F.pmod("hash", F.lit(parts)) == part))
             found = found.unionByName(probes.join(F.broadcast(some), F.col("probe") == F.col("hash")).select(
                 "key", "at", "passage", "items"))
     by_row = staged(found.groupBy(F.col("key").alias("hit")).agg(F.collect_set(F.struct("at", "passage", "items")).alias("found")))
 
-    def same(x: Column) -> Column:
-        return F.forall(F.sequence(F.lit(0), F.size(x["passage"]) - 1),
-                        lambda k: F.get(F.col("w"), x["at"] + k) == F.get(x["passage"], k))
+    def same(w: Column, x: Column) -> Column:
+        return F.slice(w, x["at"] + 1, F.size(x["passage"])) == x["passage"]
 
-    joined = rows.join(by_row, F.col("key") == F.col("hit"), "left").withColumn("found", F.filter("found", same))
+    joined = rows.join(by_row, F.col("key") == F.col("hit"), "left").withColumn("found", F.when(
+        F.col("found").isNotNull(), let(plain_words(F.col("text")), lambda w: F.filter("found", lambda x: same(w, x)))))
     inside = F.flatten(F.transform("found", lambda x: F.sequence(x["at"], x["at"] + F.size(x["passage"]) - 1)))
     return joined.withColumns({
         "covered": F.coalesce(F.sort_array(F.array_distinct(inside)), F.array().cast("array<int>")),
@@ -80,25 +82,46 @@ def with_hits(rows: DataFrame, items: DataFrame) -> DataFrame:
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document its words, those inside benchmark windows, and the items that occur in it."""
-    docs = documents(spark, root, "doc_id", "text").select("doc_id", row_key().alias("key"), plain_words(F.col("text")).alias("w"))
+    docs = documents(spark, root, "doc_id", "text").select(
+        "doc_id", "text", row_key().alias("key"), F.size(plain_words(F.col("text"))).cast("bigint").alias("n_words"))
     found = with_hits(docs, spark.read.parquet(table_path(root, "benchmark")))
-    return found.select("doc_id", F.size("w").cast("bigint").alias("n_words"), F.size("covered").cast("bigint").alias("n_hit"),
+    return found.select("doc_id", "n_words", F.size("covered").cast("bigint").alias("n_hit"),
                         F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("covered") > 0).alias("contaminated"))
 
 
 def without_words(text: Column, covered: Column) -> Column:
-    """``text`` without the words at the ``covered`` positions; what stands between kept words stays."""
-    marked = F.regexp_replace(text, "([0-9A-Za-z\\x{80}-\\x{10FFFF}]+)", "\u0000$1\u0000")
-    return let(F.split(marked, "\u0000"), lambda p: F.array_join(F.filter(
-        p, lambda x, i: (i % 2 == 0) | ~F.array_contains(covered, F.floor(i / 2).cast("int"))), ""))
+    """``text`` without the words at the ``covered`` positions, which are in order; what stands between words stays."""
+    def cut(x: Column) -> Column:
+        words, gaps, covered = x["words"], x["gaps"], x["covered"]
+        # Runs of covered words, and the words kept before each run and after the last one.
+        first = F.filter(covered, lambda c, k: (k == 0) | (F.get(covered, k - 1) != c - 1))
+        last = F.filter(covered, lambda c, k: F.coalesce(F.get(covered, k + 1) != c + 1, F.lit(True)))
+
+        def kept(start: Column, end: Column) -> Column:
+            return F.array_join(F.zip_with(F.slice(gaps, start + 1, end - start), F.slice(words, start + 1, end - start), lambda g, w: F.concat(g, w)), "")
+
+        runs = F.transform(first, lambda start, k: F.concat(
+            kept(F.when(k == 0, 0).otherwise(F.get(last, k - 1) + 1), start),
+            F.array_join(F.slice(gaps, start + 1, F.get(last, k) - start + 1), "")))
+        rest = F.element_at(last, -1) + 1
+        return F.concat(F.array_join(runs, ""), kept(rest, F.size(words)), F.element_at(gaps, -1))
+
+    return let(F.struct(F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)).alias("words"), F.split(text, WORD, -1).alias("gaps"),
+                        covered.alias("covered")), cut)
 
 
 def decontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without benchmark passages: the words inside hits are cut from the text, and documents that are mostly
-    benchmark text are dropped."""
-    rows = packed(docs).select("row", "text", row_key().alias("key"), plain_words(F.col("text")).alias("w"))
+    benchmark text are dropped. Null and empty texts stay as they are, and repeated rows stay repeated."""
+    columns = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "text", row_key().alias("key"))
     found = with_hits(rows, items)
-    text = F.when(F.size("covered") == 0, F.col("text")).otherwise(without_words(F.col("text"), F.col("covered")))
-    return found.where(F.size("covered") <= MAX_HIT_SHARE * F.size("w")).select(*with_text(docs.columns, text))
+    hit = F.size("covered") > 0
+    text = F.when(hit, without_words(F.col("text"), F.col("covered"))).otherwise(F.col("text"))
+    few = F.when(hit, F.size("covered") <= MAX_HIT_SHARE * F.size(plain_words(F.col("text")))).otherwise(True)
+    kept = found.where(few).select("row", text.alias("text"), hit.alias("cut"))
+    length = F.when(F.col("cut"), F.length("text").cast("bigint"))
+    return kept.select(*[F.col("text") if c == "text" else F.coalesce(length, F.col("row")[c]).alias(c) if c == "n_chars"
+                         else F.col("row")[c].alias(c) for c in docs.columns])

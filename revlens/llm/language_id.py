@@ -12,11 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.common import documents
-from revlens.operators.topk import top_k_per_group
 
 ORDER = 3
 # Symbols told apart: the most frequent bytes, lower-cased, and one for all others.
@@ -28,9 +27,9 @@ UNKNOWN = "und"
 
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """(lang, text) of at most ``per_language`` rows of ``docs`` (doc_id, text, lang) for each language."""
-    ranked = docs.where("text is not null and lang is not null").select("lang", "doc_id", F.xxhash64("doc_id").alias("h"))
-    chosen = top_k_per_group(ranked, ["lang"], [F.col("h"), F.col("doc_id")], per_language).select("doc_id").distinct()
-    return docs.where("lang is not null").join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    known = docs.where("text is not null and lang is not null").select("lang", "doc_id", "text", F.row_number().over(order).alias("place"))
+    return known.where(F.col("place") <= F.lit(per_language)).select("lang", "text")
 
 
 def text_codes(text: str, symbol: np.ndarray, order: int = ORDER) -> np.ndarray:

@@ -124,11 +124,18 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, numbered by ``copy`` from 1. Repeated rows share the
-    mean of their copies."""
+    """The rows of ``docs``, each as often as the mix takes it, numbered by ``copy`` from 1; a column of that name is replaced.
+    The copies taken of repeated rows are dealt out over them, the first ones getting one more. Null and empty texts are not
+    taken."""
     rows = packed(docs).withColumn("pick", F.xxhash64("doc_id", "text"))
-    sized = staged(rows.select("pick", F.col("row")["source"].alias("source"), F.size(words(F.col("text"))).cast("bigint").alias("size")))
-    taken = staged(copies(sized).groupBy("pick").agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
-                   .withColumnRenamed("pick", "taken"))
-    return rows.join(taken, F.col("pick") == F.col("taken")).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    source = F.col("row")["source"].alias("source")
+    sized = staged(rows.select("pick", source, F.size(words(F.col("text"))).cast("bigint").alias("size")))
+    taken = staged(copies(sized).groupBy("pick", "source").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).where("copies > 0")
+                   .withColumnsRenamed({"pick": "taken", "source": "of"}))
+    joined = rows.withColumn("source", source).join(taken, (F.col("pick") == F.col("taken")) & F.col("source").eqNullSafe(F.col("of")))
+    single = joined.where("rows = 1").withColumn("place", F.lit(1))
+    place = F.row_number().over(Window.partitionBy("pick", "source").orderBy("pick"))
+    repeated = joined.where("rows > 1").withColumn("place", place)
+    each = F.floor(F.col("copies") / F.col("rows")) + (F.col("place") <= F.col("copies") % F.col("rows")).cast("int")
+    return single.unionByName(repeated).withColumn("each", each.cast("int")).where("each > 0").select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), "each")).alias("copy"))

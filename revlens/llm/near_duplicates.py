@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import documents, staged
+from revlens.llm.common import documents, packed, row_key, staged
 from revlens.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -118,7 +118,15 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id. Repeated rows of it
-    count as one; rows without an id stay unless they repeat."""
-    copies = staged(near_components(fingerprinted(docs)).where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id, rows without an id last. Of
+    rows that repeat its id and text, the one whose other columns come first stays. Null and empty texts are one group."""
+    simhash = F.pandas_udf(lambda texts: texts.map(fingerprint), "bigint")
+    rows = staged(docs.select("doc_id", row_key().alias("key"), simhash(F.coalesce("text", F.lit(""))).alias("fingerprint")))
+    # Texts are linked by fingerprint, so it stands for the id here.
+    groups = near_components(rows.select(F.col("fingerprint").alias("doc_id"), "fingerprint").distinct()).select(
+        F.col("fingerprint").alias("of"), "component_id")
+    chosen = rows.join(groups, F.col("fingerprint") == F.col("of")).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("chosen"))
+    kept = packed(docs).select("row", row_key().alias("key"), F.struct(*[F.col("row")[c].cast("string") for c in docs.columns if c != "text"]).alias("order"))
+    kept = kept.join(staged(chosen), F.col("key") == F.col("chosen"), "left_semi").groupBy("key").agg(F.min_by("row", "order").alias("row"))
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])

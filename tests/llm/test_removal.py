@@ -105,7 +105,7 @@ def test_benchmark_words(spark):
     for i, w in plain:
         found = [(k, x) for x in wanted for k in range(len(w) - len(x) + 1) if tuple(w[k:k + len(x)]) == x]
         want.append((i, sorted({p for k, x in found for p in range(k, k + len(x))}), sorted({n for _, x in found for n in wanted[x]})))
-    docs = documents(spark, rows).select("doc_id", decontamination.row_key().alias("key"), decontamination.plain_words(decontamination.F.col("text")).alias("w"))
+    docs = documents(spark, rows).select("doc_id", "text", decontamination.row_key().alias("key"))
     got = [(r.doc_id, r.covered, r["items"]) for r in decontamination.with_hits(docs, item_table(spark, items)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
@@ -113,12 +113,14 @@ def test_benchmark_words(spark):
 def test_benchmark_passages_are_cut(spark):
     passage = sentences(70, 12)
     rows = [(1, f"Before, {sentences(5, 40)}: {passage}! After."), (2, passage), (3, "clean text"), (4, None), (5, "")]
+    rows.append((6, f"\x00one\x00 two {sentences(6, 40)}, {passage.replace(' ', ' \x00')}\x00 and {passage} end"))
     docs = documents(spark, rows, True)
     out = decontamination.decontaminated(docs, item_table(spark, [(1, passage)]))
     got = {r.doc_id: r.text for r in out.collect()}
-    assert out.columns == docs.columns and set(got) == {1, 3, 4, 5}
+    assert out.columns == docs.columns and set(got) == {1, 3, 4, 5, 6}
+    assert got[6] == f"\x00one\x00 two {sentences(6, 40)}, " + " \x00" * 11 + "\x00 and " + " " * 11 + " end"
     assert got[1].startswith(f"Before, {sentences(5, 40)}: ") and got[1].endswith("! After.") and passage.split()[0] not in got[1].split()[45:]
-    assert decontamination.decontaminated(docs, item_table(spark, [])).count() == 5
+    assert decontamination.decontaminated(docs, item_table(spark, [])).count() == 6
 
 
 def test_empty_tables(spark):

@@ -62,9 +62,17 @@ def test_one_document_of_each_group_stays(spark):
     out = near_duplicates.one_of_each(docs)
     ids = Counter(r.doc_id for r in out.collect())
     assert out.columns == docs.columns and ids[5] == 1 and ids[7] == 0 and ids[1] == 1 and ids[2] == 0
+    assert ids[None] == 0
     assert near_duplicates.one_of_each(documents(spark, [])).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    copied, other = sentences(1, 80), sentences(2, 80)
+    rows = [(3, copied, "en", "b.example"), (3, copied, "en", "a.example"), (9, copied), (9, other), (None, sentences(3, 80)), (None, f"{sentences(3, 80)} "), (None, copied)]
+    got = near_duplicates.one_of_each(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text.strip(), r.source) for r in got) == {(3, copied, "a.example"): 1, (9, other, "a.example"): 1, (None, sentences(3, 80), "a.example"): 1}
+
+
 def test_quality_measures(spark):
     rows = odd_rows() + [(50, "a b c d a b c e a b c\nx y\nx y\n\n\n# $|"), (51, "a a a a a"), (52, "one two three")]
     got = quality_rules.measured(documents(spark, rows)).select("doc_id", "m").collect()
@@ -112,6 +120,14 @@ def test_sources_come_near_their_targets(spark):
     assert mixed == Counter({r.doc_id: r.copies for r in got if r.copies})
 
 
+def test_repeated_rows_share_their_copies(spark):
+    rows = [(1, sentences(1, 100), None, "a")] * 100 + [(2, sentences(2, 5000), None, "b"), (3, sentences(3, 5000), None, "b")]
+    docs = documents(spark, rows).withColumn("copy", mixing.F.lit("x"))
+    got = Counter(r.doc_id for r in mixing.mixed(docs).collect())
+    target = {r.source: r.target for r in mixing.word_targets(spark.createDataFrame([("a", 10000), ("b", 10000)], "source string, source_size bigint")).collect()}
+    assert abs(100 * got[1] - target["a"]) <= 100 and mixing.mixed(docs).columns[-1] == "copy"
+
+
 def test_mixing_odd_rows(spark):
     assert mixing.mixed(documents(spark, odd_rows(), True)).count() > 0
     assert mixing.mixed(documents(spark, [])).count() == 0
