@@ -11,6 +11,7 @@ from revlens.operators.dedup import first_per_key, last_per_key
 from revlens.operators.numbering import dense_ids
 from revlens.operators.topk import top_k_per_group
 from revlens.plans import common
+from revlens.plans.recommendations import best_by_weighted_mean
 from revlens.sources.tables import load
 from revlens.sources.ingest import CURRENT_REVIEWS_SQL, FIRST_BUSINESSES_SQL, FIRST_PROFILES_SQL
 from revlens.workspace import checkpoint, output_dir, write_table
@@ -158,12 +159,12 @@ def dense_id_numbering(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(biz.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"), "idx")))
 
 
-def _als(rank: int, max_iter: int, reg: float, seed: int) -> ALS:
+def factorisation(rank: int, max_iter: int, reg: float, seed: int) -> ALS:
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_idx", itemCol="business_idx",
                ratingCol="rating", coldStartStrategy="drop", nonnegative=False)
 
 
-def _als_inputs(spark: SparkSession, root: str):
+def als_inputs(spark: SparkSession, root: str):
     users, biz, rated = numbered_ratings(common.reviews(spark, root))
     rated = R.with_split(rated, "review_id", 42).select(
         "review_id", "user_id", "business_id", F.col("user_idx").cast("int").alias("user_idx"),
@@ -175,10 +176,10 @@ def _als_inputs(spark: SparkSession, root: str):
 def als_rating_job(spark: SparkSession, root: str, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
                    seed: int = 42) -> DataFrame:
     """Explicit matrix factorisation on training ratings; hold-out RMSE over the scorable test rows."""
-    _, _, rated = _als_inputs(spark, root)
+    _, _, rated = als_inputs(spark, root)
     train = rated.where("split = 'train'")
     test = rated.where("split = 'test'")
-    model = _als(rank, max_iter, reg, seed).fit(train)
+    model = factorisation(rank, max_iter, reg, seed).fit(train)
     scored = R.drop_unscored(model.transform(test))
     scored = scored.withColumn("prediction", R.clamp_rating(F.col("prediction").cast("double")))
     err = scored.agg(F.count(F.lit(1)).alias("scored_rows"),
@@ -189,8 +190,8 @@ def als_rating_job(spark: SparkSession, root: str, rank: int = 10, max_iter: int
 def als_top_k_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int = 10, max_iter: int = 5,
                               reg: float = 0.01, seed: int = 42) -> DataFrame:
     """Each training user's k businesses with the highest factorisation score, with original ids."""
-    users, biz, rated = _als_inputs(spark, root)
-    model = _als(rank, max_iter, reg, seed).fit(rated.where("split = 'train'"))
+    users, biz, rated = als_inputs(spark, root)
+    model = factorisation(rank, max_iter, reg, seed).fit(rated.where("split = 'train'"))
     recs = model.recommendForAllUsers(k).select("user_idx", F.explode("recommendations").alias("r"))
     recs = recs.select("user_idx", F.col("r.business_idx").alias("business_idx"),
                        F.col("r.rating").cast("double").alias("prediction"))
@@ -214,23 +215,13 @@ def candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
     return target_users(spark, root).crossJoin(biz)
 
 
-def best_per_user(scored: DataFrame, k: int = 1) -> DataFrame:
-    """Round scores to 9 places and keep each user's rows ranked at most k (ties share a rank)."""
-    rounded = scored.where(F.col("score").isNotNull() & ~F.isnan("score")).withColumn("score", F.round("score", 9))
-    top = top_k_per_group(rounded, ["user_id"], [F.col("score").desc()], k)
-    return top.withColumn("rank", F.col("rank").cast("int"))
-
-
 def recommend_business_by_weighted_mean(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     """Each target user's best business by the weighted-mean score, all ties kept."""
     users = common.profiles(spark, root).select("user_id", F.col("review_count").alias("n_u"),
                                                 F.col("average_stars").alias("a_u"))
     biz = common.businesses(spark, root).select("business_id", F.col("review_count").alias("n_b"),
                                                 F.col("stars").alias("a_b"))
-    pairs = target_users(spark, root).join(users, "user_id").crossJoin(biz)
-    scored = pairs.select("user_id", "business_id",
-                          R.weighted_mean(F.col("n_u"), F.col("a_u"), F.col("n_b"), F.col("a_b")).alias("score"))
-    return best_per_user(scored, k).select("user_id", "business_id", "score", "rank")
+    return best_by_weighted_mean(target_users(spark, root).join(users, "user_id"), biz, k)
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB, tables as views), for tests
