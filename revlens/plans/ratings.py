@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.operators import ratings as R
 from revlens.operators.dedup import first_per_key, last_per_key
-from revlens.operators.numbering import dense_ids
+from revlens.operators.numbering import dense_ids, number_sorted
 from revlens.operators.topk import top_k_per_group
 from revlens.plans import common
-from revlens.plans.recommendations import best_by_weighted_mean
+from revlens.plans.recommendations import best_by_weighted_mean, first_unseen, ranking_quality
 from revlens.sources.tables import load
 from revlens.sources.ingest import CURRENT_REVIEWS_SQL, FIRST_BUSINESSES_SQL, FIRST_PROFILES_SQL
 from revlens.workspace import checkpoint, output_dir, write_table
@@ -224,6 +224,45 @@ def recommend_business_by_weighted_mean(spark: SparkSession, root: str, k: int =
     return best_by_weighted_mean(target_users(spark, root).join(users, "user_id"), biz, k)
 
 
+def best_unseen_by_factors(model: ALSModel, seen: DataFrame, k: int = 10) -> DataFrame:
+    """(user_idx, business_idx) of each user's ``k`` best-scored businesses that ``seen`` (user_idx, business_idx) does not hold.
+
+    The model ranks k businesses more than the user has seen. Users are asked for in groups that have seen about equally many,
+    so one user with many visits does not lengthen everybody's list."""
+    visits = checkpoint(seen.distinct().groupBy("user_idx").agg(F.count(F.lit(1)).alias("n")).withColumn("group", F.ceil(F.log2("n")).cast("int")))
+    groups = [r[0] for r in visits.select("group").distinct().collect()]
+    ranked = None
+    for group in groups:
+        some = model.recommendForUserSubset(visits.where(F.col("group") == group).select("user_idx"), k + 2 ** group)
+        ranked = some if ranked is None else ranked.unionByName(some)
+    if ranked is None:
+        return seen.select("user_idx", "business_idx").limit(0)
+    known = seen.groupBy("user_idx").agg(F.collect_set("business_idx").alias("known"))
+    new = F.filter("recommendations", lambda r: ~F.array_contains("known", r["business_idx"]))
+    return ranked.join(known, "user_idx").select("user_idx", F.explode(F.slice(F.transform(new, lambda r: r["business_idx"]), 1, k)).alias("business_idx"))
+
+
+def recommender_holdout_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """How many businesses that users went on to review are among the ``k`` recommended to them from earlier reviews, by
+    popularity and by factorisation."""
+    users, businesses, rated = als_inputs(spark, root)
+    train = rated.where("split = 'train'")
+    seen = train.select("user_id", "business_id").distinct()
+    targets = checkpoint(rated.where("split = 'test'").select("user_id", "business_id").distinct()
+                         .join(train.select("user_id").distinct(), "user_id", "left_semi")
+                         .join(train.select("business_id").distinct(), "business_id", "left_semi")
+                         .join(seen, ["user_id", "business_id"], "left_anti"))
+    asked = targets.select("user_id").distinct()
+    counts = train.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = number_sorted(counts, [F.col("n").desc(), F.col("business_id")], "place").select("business_id", (F.col("place") + 1).alias("place"))
+    by_popularity = first_unseen(seen.join(asked, "user_id", "left_semi"), popular, k)
+    model = factorisation(10, 5, 0.01, 42).fit(train)
+    scored = best_unseen_by_factors(model, train.join(asked, "user_id", "left_semi").select("user_idx", "business_idx"), k)
+    by_factors = (scored.join(users.select("user_id", F.col("idx").cast("int").alias("user_idx")), "user_idx")
+                  .join(businesses.select("business_id", F.col("idx").cast("int").alias("business_idx")), "business_idx").select("user_id", "business_id"))
+    return ranking_quality("popularity", by_popularity, targets).unionByName(ranking_quality("factorisation", by_factors, targets))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB, tables as views), for tests
 
 WEIGHTED_MEAN_RATING_SQL = f"""

@@ -59,6 +59,11 @@ def commit(df: DataFrame, path: str, version: int) -> bool:
     return True
 
 
+def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int) -> DataFrame:
+    """The finished snapshot ``version``."""
+    return spark.read.schema(schema).parquet(finished_snapshots(spark, path)[version])
+
+
 def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every finished snapshot of ``path`` together, for tables whose snapshots hold only each commit's changed
     rows (readers then keep the latest row per key)."""
