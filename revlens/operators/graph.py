@@ -112,17 +112,25 @@ def links_within(links: DataFrame, members: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- PageRank
 
-def _weighted_links(links: DataFrame) -> DataFrame:
-    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    w = links.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
-    return checkpoint(w.repartition("src"))
+# Out-links of one vertex that are kept together; a hub's are spread over several cells.
+LINKS_PER_CELL = 100_000
+
+
+def _weighted_links(vertices: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(id, cells) of each vertex and (src, cell, dst, w) of each link. A link's cell is a hash of its far end, so that no
+    partition holds all links of a hub."""
+    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"), F.ceil(F.count(F.lit(1)) / LINKS_PER_CELL).cast("int").alias("_cells"))
+    w = links.join(out_deg, "src").select("src", F.pmod(F.xxhash64("dst"), F.col("_cells")).cast("int").alias("cell"), "dst",
+                                          (F.lit(1.0) / F.col("_deg")).alias("w"))
+    ids = vertices.select("id").distinct().join(out_deg.select(F.col("src").alias("id"), F.col("_cells").alias("cells")), "id", "left")
+    return checkpoint(ids.select("id", F.coalesce("cells", F.lit(1)).alias("cells"))), checkpoint(w.repartition("src", "cell"))
 
 
 def _step(w: DataFrame, ranks: DataFrame, ids: DataFrame, reset: float) -> DataFrame:
-    contrib = (w.join(ranks.select(F.col("id").alias("src"), "r"), "src")
-               .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("s")))
+    passed_on = ranks.select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), "r")
+    contrib = w.join(passed_on, ["src", "cell"]).groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("s"))
     joined = ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-    return joined.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r"))
+    return joined.select("id", "cells", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r"))
 
 
 def _normalised(ranks: DataFrame, normalize: bool) -> DataFrame:
@@ -138,13 +146,12 @@ def pagerank(vertices: DataFrame, links: DataFrame, reset: float = 0.01, max_ite
     """Fixed-round PageRank: r(v) = reset + (1 - reset) * sum over links u->v of r(u)/outdeg(u).
 
     Ranks start at ``initial``; vertices without out-links pass nothing on. With ``normalize`` the final ranks
-    are scaled to sum to the vertex count. The link table is weighted, partitioned by ``src`` and checkpointed
+    are scaled to sum to the vertex count. The link table is weighted, partitioned by ``src`` and cell and checkpointed
     once; each round joins it with the ranks and sums contributions per ``dst`` (combined map-side). Ranks are
     checkpointed every ``checkpoint_every`` rounds and after the last.
     """
-    ids = checkpoint(vertices.select("id").distinct())
-    w = _weighted_links(links)
-    ranks = ids.select("id", F.lit(float(initial)).alias("r"))
+    ids, w = _weighted_links(vertices, links)
+    ranks = ids.select("id", "cells", F.lit(float(initial)).alias("r"))
     for i in range(1, max_iter + 1):
         ranks = _step(w, ranks, ids, reset)
         if i % checkpoint_every == 0 or i == max_iter:
@@ -159,7 +166,7 @@ def _extrapolated(r2: DataFrame, r1: DataFrame, r0: DataFrame) -> DataFrame | No
     change (Kamvar et al., "Extrapolation Methods for Accelerating PageRank Computations", WWW 2003). lam is the
     least-squares ratio of the last two changes; None when it is not in (0, 1).
     """
-    j = (r0.withColumnRenamed("r", "r0").join(r1.withColumnRenamed("r", "r1"), "id")
+    j = (r0.select("id", F.col("r").alias("r0")).join(r1.select("id", F.col("r").alias("r1")), "id")
          .join(r2.withColumnRenamed("r", "r2"), "id")
          .withColumn("d1", F.col("r2") - F.col("r1")).withColumn("d0", F.col("r1") - F.col("r0")))
     stats = j.agg(F.sum(F.col("d1") * F.col("d0")).alias("num"), F.sum(F.col("d0") * F.col("d0")).alias("den")
@@ -169,7 +176,7 @@ def _extrapolated(r2: DataFrame, r1: DataFrame, r0: DataFrame) -> DataFrame | No
     lam = stats.num / stats.den
     if not 0.0 < lam < 1.0:
         return None
-    return j.select("id", (F.col("r2") + F.col("d1") * F.lit(lam / (1.0 - lam))).alias("r"))
+    return j.select("id", "cells", (F.col("r2") + F.col("d1") * F.lit(lam / (1.0 - lam))).alias("r"))
 
 
 def pagerank_converged(vertices: DataFrame, links: DataFrame, reset: float = 0.01, tol: float = 1e-10,
@@ -181,12 +188,11 @@ def pagerank_converged(vertices: DataFrame, links: DataFrame, reset: float = 0.0
     by more than ``tol`` relative (a true fixed-point residual, whatever extrapolation did before), and raises
     if ``max_iter`` rounds do not get there. Every round's ranks are checkpointed.
     """
-    ids = checkpoint(vertices.select("id").distinct())
-    w = _weighted_links(links)
-    hist = [checkpoint(ids.select("id", F.lit(1.0).alias("r")))]
+    ids, w = _weighted_links(vertices, links)
+    hist = [checkpoint(ids.select("id", "cells", F.lit(1.0).alias("r")))]
     for i in range(1, max_iter + 1):
         new = checkpoint(_step(w, hist[-1], ids, reset))
-        change = (new.join(hist[-1].withColumnRenamed("r", "old"), "id")
+        change = (new.join(hist[-1].select("id", F.col("r").alias("old")), "id")
                   .agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("old")).alias("c")).first().c)
         if change is None or change < tol:
             return _normalised(new, True)

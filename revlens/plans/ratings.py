@@ -31,6 +31,21 @@ def weighted_mean_rmse(spark: SparkSession, root: str, epsilon: float = 0.0) ->
     return R.rmse_with_epsilon(weighted_mean_rating(spark, root), epsilon)
 
 
+def rating_run(spark: SparkSession, root: str, source: str = "table") -> DataFrame:
+    """One row: the rows of the three tables that the rating baseline reads, the broken lines their import from ``source``
+    quarantined, and the baseline's result."""
+    names = ("review", "reviewer", "business")
+    out = weighted_mean_rmse(spark, root)
+    for name in names:
+        out = out.crossJoin(load(spark, root, name).agg(F.count(F.lit(1)).alias(f"{name}_rows")))
+    if source == "table":
+        out = out.withColumn("broken_lines", F.lit(0).cast("bigint"))
+    else:
+        broken = spark.read.parquet(*[f"{root}/quarantine/{name}" for name in names])
+        out = out.crossJoin(broken.agg(F.count(F.lit(1)).alias("broken_lines")))
+    return out.select(F.lit(source).alias("source"), *[f"{name}_rows" for name in names], "broken_lines", "n_reviews", "rmse")
+
+
 def regression_error_metrics(spark: SparkSession, root: str) -> DataFrame:
     """rmse, mse, mae and r2 of the weighted-mean predictions."""
     return R.regression_error(weighted_mean_rating(spark, root))

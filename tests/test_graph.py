@@ -155,3 +155,16 @@ def test_converged_pagerank_on_tables_matches_linear_solve(spark, sf):
     got = {x.id: x.pagerank for x in P.pagerank_to_convergence(spark, root).collect()}
     assert set(got) == set(ids)
     assert max(abs(got[x] - r[idx[x]]) / r[idx[x]] for x in ids) <= 1e-4
+
+
+def test_hub_links_are_spread_over_cells(spark, monkeypatch):
+    # One hub that follows 300 users, a third of whom follow it back.
+    vertices = spark.range(301).select(F.col("id").cast("string"))
+    links = spark.createDataFrame([("0", str(k)) for k in range(1, 301)] + [(str(k), "0") for k in range(1, 301, 3)], "src string, dst string")
+    want = {r.id: r.pagerank for r in G.pagerank(vertices, links).collect()}
+    monkeypatch.setattr(G, "LINKS_PER_CELL", 20)
+    cells = G._weighted_links(vertices, links)[1].where("src = '0'").groupBy("cell").count().collect()
+    assert len(cells) == 15 and max(r["count"] for r in cells) < 60
+    for got in (G.pagerank(vertices, links), G.pagerank_converged(vertices, links)):
+        assert got.count() == 301
+    assert {r.id: round(r.pagerank, 9) for r in G.pagerank(vertices, links).collect()} == {k: round(x, 9) for k, x in want.items()}
