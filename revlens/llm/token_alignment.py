@@ -1,8 +1,8 @@
 """Aligning the tokens of two tokenizers, to carry labels, scores or embeddings from one vocabulary to the other.
 
 Both token sequences of a text cover the same bytes. Where tokens of both end at the same byte, the text is cut into groups,
-and the tokens of a group are linked. The common ends are found by a galloping intersection: each end of the shorter list is
-searched in the longer one from the last place on, by doubling steps and then by halving them. How many documents link a
+and the tokens of a group are linked. The common ends are found by a galloping intersection: the next ends of the shorter list
+are searched in the longer one from the last place on, by doubling steps and then by halving them. How many documents link a
 pair of tokens tells which token of the other vocabulary is its usual counterpart.
 """
 
@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from bisect import bisect_left
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,32 +22,32 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from revlens.llm.common import documents, staged
-from revlens.llm.token_counts import vocabulary_path
+from revlens.llm.token_counts import REMEMBERED_LENGTH, REMEMBERED_WORDS, WORD_START, vocabulary_path
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Token pairs whose counts every task holds, some 20 bytes each; counts of all rarer pairs are joined.
 FREQUENT_PAIRS = 300_000
 # Groups that link more tokens are counted by distinct tokens instead of being written out.
 LINKS_WRITTEN_OUT = 4096
+# Ends that the galloping search looks up together.
+SEARCHED_AT_ONCE = 256
+# A word that has the same tokens wherever it stands between others.
+PLAIN_WORD = re.compile(" [!-~À-ɏ]+")
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in the ascending lists ``a`` and ``b`` of the values that both hold."""
     short, long = (a, b) if len(a) <= len(b) else (b, a)
-    values, n = long.tolist(), len(long)
-    at, found_short, found_long = 0, [], []
-    for k, value in enumerate(short.tolist()):
-        step = 1
-        while at + step < n and values[at + step] < value:
+    places, at = np.zeros(len(short), np.int64), 0
+    for k in range(0, len(short), SEARCHED_AT_ONCE):
+        values = short[k:k + SEARCHED_AT_ONCE]
+        step = len(values)
+        while at + step < len(long) and long[at + step] < values[-1]:
             step += step
-        at = bisect_left(values, value, at + step // 2 if step > 1 else at, min(at + step + 1, n))
-        if at == n:
-            break
-        if values[at] == value:
-            found_short.append(k)
-            found_long.append(at)
-    found = np.array(found_short, np.int64), np.array(found_long, np.int64)
-    return found if short is a else found[::-1]
+        places[k:k + len(values)] = at + np.searchsorted(long[at:at + step + 1], values)
+        at = places[k + len(values) - 1]
+    hit = np.flatnonzero(np.append(long, -1)[places] == short)
+    return (hit, places[hit]) if short is a else (places[hit], hit)
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,13 +76,18 @@ def described(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray)
     ids[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = b
     marks[np.cumsum(in_a) + np.cumsum(in_b) - in_b - 1] = ord("|")
     marks[np.cumsum(in_a) + np.cumsum(in_b) - 1] = ord(";")
-    width = len(str(ids.max()))
-    text = np.zeros((len(ids), width + 1), np.uint8)
-    text[:, :width] = ids.astype(f"S{width}").view(np.uint8).reshape(-1, width)
-    text[:, width] = marks
+    text = decimals(int(ids.max()).bit_length())[ids]
+    text[:, -1] = marks
     return text.tobytes().replace(b"\0", b"")[:-1]
 
 
+@cache
+def decimals(bits: int) -> np.ndarray:
+    """The digits of all numbers of so many bits, a row for each, with a free last column."""
+    width = len(str(1 << bits))
+    return np.arange(1 << bits).astype(f"S{width + 1}").view(np.uint8).reshape(-1, width + 1)
+
+
 class Aligner:
     """Encodes texts with both tokenizers and groups their tokens. ``first`` is the JSON text of a byte-level vocabulary,
     ``second`` the content of a SentencePiece model."""
@@ -98,19 +103,55 @@ class Aligner:
         special = {t["id"]: t["content"].encode("utf-8") for t in json.loads(first)["added_tokens"]}
         entries = {i: t for t, i in self.first.get_vocab(True).items()}
         self.first_bytes = [special[i] if i in special else bytes(byte[c] for c in entries[i]) for i in range(len(entries))]
-        pieces = ((i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size()))
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in pieces]
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in enumerate(pieces)]
+        self.sizes = [np.array(list(map(len, x)), np.int64) for x in (self.first_bytes, self.second_bytes)]
+        # Words can be encoded one by one if no piece reaches from one into the next.
+        self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
+        # The ids of each remembered word as bytes, for both vocabularies.
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+
+    def encoded(self, spaced: str) -> list[np.ndarray] | None:
+        """Both token sequences of a text that starts with a space, or None where a tokenizer does not give its bytes back."""
+        a, b, raw = self.first.encode(spaced, add_special_tokens=False).ids, self.second.encode(spaced[1:]), spaced.encode("utf-8")
+        same = b"".join([self.first_bytes[x] for x in a]) == raw == b"".join([self.second_bytes[x] for x in b])
+        return [np.array(x, np.uint32) for x in (a, b)] if same else None
+
+    def learn(self, words: list[str]) -> bool:
+        """Remember the tokens of ``words``, which are encoded as one text; False where their bytes do not come back."""
+        both = self.encoded("".join(words)) if words else None
+        if both is not None:
+            ends = np.cumsum([len(w.encode("utf-8")) for w in words])
+            for known, size, ids in zip(self.known, self.sizes, both):
+                cuts, raw = [0, *(4 * np.searchsorted(np.cumsum(size[ids]), ends) + 4).tolist()], ids.tobytes()
+                known.update(zip(words, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+        return both is not None or not words
+
+    def word_by_word(self, spaced: str) -> list[np.ndarray] | None:
+        """As ``encoded``, with the tokens of short words remembered."""
+        if len(self.known[0]) >= REMEMBERED_WORDS:
+            self.known = {}, {}
+        words = WORD_START.split(spaced)
+        new = set(words).difference(self.known[0])
+        plain = [w for w in new if PLAIN_WORD.fullmatch(w)]
+        if not (self.learn(plain) and all(self.learn([w]) for w in new.difference(plain))):
+            return self.encoded(spaced)
+        both = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for known in self.known]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                for known in self.known:
+                    del known[word]
+        return both
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Both token sequences of ``text`` and the numbers of tokens of each group; all are empty where a tokenizer does not
         give the text's own bytes back."""
-        spaced = " " + text
-        a, b = self.first.encode(spaced, add_special_tokens=False).ids, self.second.encode(text)
-        parts_a, parts_b = [self.first_bytes[x] for x in a], [self.second_bytes[x] for x in b]
-        if not text or not b"".join(parts_a) == b"".join(parts_b) == spaced.encode("utf-8"):
+        both = (self.word_by_word if self.by_word else self.encoded)(" " + text) if text else None
+        if both is None:
             return (np.zeros(0, np.int64),) * 4
-        ends = common_ends(*(np.cumsum(np.fromiter(map(len, p), np.int64, len(p))) for p in (parts_a, parts_b)))
-        return np.array(a, np.int64), np.array(b, np.int64), *(np.diff(e, prepend=-1) for e in ends)
+        a, b = (x.astype(np.int64) for x in both)
+        ends = common_ends(*(np.cumsum(size[x]) for size, x in zip(self.sizes, (a, b))))
+        return a, b, *(np.diff(e, prepend=-1) for e in ends)
 
 
 @lru_cache(maxsize=2)
