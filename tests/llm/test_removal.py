@@ -128,3 +128,12 @@ def test_empty_tables(spark):
     for out in (suffix_dedup.without_repeats(docs), substring_dedup.without_earlier_passages(docs), line_dedup.drop_boilerplate(docs),
                 decontamination.decontaminated(docs, item_table(spark, [(1, "a b")]))):
         assert out.count() == 0
+
+
+def test_passages_just_below_and_above_the_length(spark):
+    below, above = sentences(91, 200)[:399], sentences(92, 200)[:401]
+    rows = [(k, f"{sentences(k, 60)}\n{passage}\n{sentences(50 + k, 60)}") for k, passage in enumerate([below, above] * 2)]
+    # A different letter at each end keeps the repeat from reaching beyond the passage.
+    rows = [(k, t.replace("\n", "abcd"[k])) for k, t in rows]
+    got = {r.doc_id: r.n_removed for r in suffix_dedup.without_repeats(documents(spark, rows)).collect()}
+    assert got[0] == got[2] == 0 and got[1] == got[3] == 401
