@@ -2,8 +2,9 @@
 
 Each language gets a tree of byte contexts up to ``ORDER`` long, learned from a bounded sample of labelled documents. A
 byte is predicted in its longest context seen; if it never followed there, an escape probability leads to the next
-shorter one. As the statistics are frozen, every language's code length of every possible context and byte is worked
-out once, and a text's exact code length is a sum of table entries. The shortest code names the language.
+shorter one, and from the empty one to all 256 bytes alike. As the statistics are frozen, every language's code length of
+each string of bytes in the tree is worked out once, and a text's exact code length is a sum of table entries. The
+shortest code names the language.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from revlens.llm.common import documents
 
 ORDER = 3
-# Symbols told apart: the most frequent bytes, lower-cased, and one for all others.
-SYMBOLS = 32
 # The trees learn from at most so many documents of each language, those with the smallest hash of their id.
 SAMPLE_DOCUMENTS = 400
+# Bytes of a text that are looked up at a time.
+BLOCK = 1 << 18
 UNKNOWN = "und"
 
 
@@ -32,49 +33,84 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> Da
     return known.where(F.col("place") <= F.lit(per_language)).select("lang", "text")
 
 
-def text_codes(text: str, symbol: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """For each byte of ``text`` the number of its context and itself, as digits of base ``SYMBOLS``."""
-    s = symbol[np.frombuffer(b" " * order + text.encode("utf-8").lower() + b" ", np.uint8)].astype(np.int32)
-    codes = s[order:].copy()
-    for k in range(1, order + 1):
-        codes += s[order - k:-k] * SYMBOLS ** k
-    return codes
+def grams(text: str) -> Iterator[np.ndarray]:
+    """Each byte of ``text``, A-Z lower-cased, and of the space after it, with the ``ORDER`` bytes before it, the last one lowest."""
+    data = np.frombuffer(b" " * ORDER + text.encode("utf-8").lower() + b" ", np.uint8)
+    for start in range(ORDER, len(data), BLOCK):
+        part = data[start - ORDER:start + BLOCK].astype(np.uint32)
+        size = len(part) - ORDER
+        codes = np.zeros(size, np.uint32)
+        for k in range(ORDER + 1):
+            codes = codes << 8 | part[k:k + size]
+        yield codes
 
 
-def code_lengths(counts: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """Bits that PPM with escape method C spends on each (context, symbol), from the counts of the longest contexts."""
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for k in range(order + 1):
-        c = counts.reshape(-1, SYMBOLS ** k, SYMBOLS).sum(axis=0)
-        total, kinds = c.sum(axis=1, keepdims=True), (c > 0).sum(axis=1, keepdims=True)
-        shorter = np.tile(p.reshape(-1, SYMBOLS), (SYMBOLS if k else 1, 1))
-        weight = np.maximum(total + kinds, 1)
-        p = np.where(total == 0, shorter, np.where(c > 0, c / weight, kinds / weight * shorter))
-    return -np.log2(p).ravel().astype(np.float32)
+def counted(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams of ``texts`` in order, and how often each occurs."""
+    codes = [np.unique(part, return_counts=True) for text in texts for part in grams(text)]
+    return summed(np.concatenate([c for c, _ in codes]), np.concatenate([n for _, n in codes]))
+
+
+def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    kinds, at = np.unique(codes, return_inverse=True)
+    return kinds, np.bincount(at, counts, len(kinds))
+
+
+def find(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``codes`` stand in the sorted ``known``, and whether they do."""
+    if not len(known):
+        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    return at, known[at] == codes
 
 
 class LanguageModel:
-    """Code-length tables of all languages in ``languages``, one column each."""
+    """Code lengths in all ``languages``, one column each. For each length of context there are those of every byte seen in a
+    context by any language, and what an escape from each context costs (escape method C)."""
 
     def __init__(self, sample: pd.DataFrame):
         texts = {str(lang): group.tolist() for lang, group in sample.groupby("lang")["text"]}
-        seen = sum((np.bincount(np.frombuffer(t.encode("utf-8").lower(), np.uint8), minlength=256)
-                    for group in texts.values() for t in group), np.zeros(256, np.int64))
-        self.symbol = np.zeros(256, np.int64)
-        self.symbol[np.argsort(-seen, kind="stable")[:SYMBOLS - 1]] = np.arange(1, SYMBOLS)
         self.languages = list(texts)
-        self.bits = np.zeros((SYMBOLS ** (ORDER + 1), len(texts)), np.float32)
-        for k, group in enumerate(texts.values()):
-            counts = np.zeros(SYMBOLS ** (ORDER + 1), np.int64)
-            for t in group:
-                counts += np.bincount(text_codes(t, self.symbol), minlength=len(counts))
-            self.bits[:, k] = code_lengths(counts)
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        longest = [counted(group) for group in texts.values()]
+        for order in range(ORDER + 1 if texts else 0):
+            seen = [summed(codes & np.uint32(256 ** (order + 1) - 1), n) for codes, n in longest]
+            codes = np.unique(np.concatenate([c for c, _ in seen]))
+            contexts, of = np.unique(codes >> 8, return_inverse=True)
+            bits, escapes = self.code_lengths(codes, order - 1), np.zeros((len(contexts), len(texts)))
+            for k, (own, n) in enumerate(seen):
+                at = np.searchsorted(codes, own)
+                total, kinds = np.bincount(of[at], n, len(contexts)), np.bincount(of[at], minlength=len(contexts))
+                known = total > 0
+                escapes[known, k] = np.log2((total + kinds)[known] / kinds[known])
+                bits[:, k] += escapes[of, k]
+                bits[at, k] = np.log2((total + kinds)[of[at]] / n)
+            self.levels.append((codes, bits, contexts, escapes))
+
+    def code_lengths(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """Bits that each language spends on the last byte of each of ``codes`` after the ``order`` bytes before it."""
+        if order < 0:
+            return np.full((len(codes), len(self.languages)), 8.0)
+        codes = codes & np.uint32(256 ** (order + 1) - 1)
+        known, bits, contexts, escapes = self.levels[order]
+        at, hit = find(known, codes)
+        if hit.all():
+            return bits[at]
+        out, new = np.empty((len(codes), len(self.languages))), codes[~hit]
+        out[hit] = bits[at[hit]]
+        context, seen = find(contexts, new >> 8)
+        out[~hit] = self.code_lengths(new, order - 1) + np.where(seen[:, None], escapes[context], 0)
+        return out
+
+    def text_bits(self, text: str) -> np.ndarray:
+        """The length of ``text`` in each language's code."""
+        return sum(self.code_lengths(part).sum(axis=0) for part in grams(text))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the shortest code, and its share of probability among all languages."""
         if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        bits = self.bits[text_codes(text, self.symbol)].sum(axis=0, dtype=np.float64)
+        bits = self.text_bits(text)
         best = int(bits.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
