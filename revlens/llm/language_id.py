@@ -21,16 +21,23 @@ from revlens.llm.common import documents
 ORDER = 3
 # The trees learn from at most so many documents of each language, those with the smallest hash of their id.
 SAMPLE_DOCUMENTS = 400
+# Parts of a language that are cut down to so many documents first.
+SAMPLE_PARTS = 16
 # Bytes of a text that are looked up at a time.
 BLOCK = 1 << 18
 UNKNOWN = "und"
 
 
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """(lang, text) of at most ``per_language`` rows of ``docs`` (doc_id, text, lang) for each language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    known = docs.where("text is not null and lang is not null").select("lang", "doc_id", "text", F.row_number().over(order).alias("place"))
-    return known.where(F.col("place") <= F.lit(per_language)).select("lang", "text")
+    """(lang, text) of at most ``per_language`` rows of ``docs`` (doc_id, text, lang) for each language.
+
+    Each language is first cut down in several parts, so that no task reads some rows of every partition of a common one."""
+    rows = docs.where("text is not null and lang is not null").select(
+        "lang", "doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLE_PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+        rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= F.lit(per_language)).drop("place")
+    return rows.select("lang", "text")
 
 
 def grams(text: str) -> Iterator[np.ndarray]:
