@@ -50,3 +50,7 @@ def test_recommendation_pairs_are_not_shuffled(spark):
     plan = plan_of(ratings.recommend_business_by_weighted_mean(spark, data_root("sf0.001")))
     window_part = plan.split("BroadcastNestedLoopJoin")[0]
     assert "Exchange" not in window_part
+
+
+def test_a_review_stays_one_row_while_its_words_are_looked_up(spark):
+    assert "Generate" not in plan_of(text.review_text_features(spark, data_root("sf0.001")))
