@@ -54,3 +54,8 @@ def test_recommendation_pairs_are_not_shuffled(spark):
 
 def test_a_review_stays_one_row_while_its_words_are_looked_up(spark):
     assert "Generate" not in plan_of(text.review_text_features(spark, data_root("sf0.001")))
+
+
+@pytest.mark.parametrize("job", [text.term_vocabulary, text.term_counts], ids=lambda f: f.__name__)
+def test_terms_are_counted_within_their_review(spark, job):
+    assert not re.search(r"Keys \[2\]: \[review_id#\d+, term", plan_of(job(spark, data_root("sf0.001"))))
