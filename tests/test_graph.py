@@ -168,3 +168,10 @@ def test_hub_links_are_spread_over_cells(spark, monkeypatch):
     for got in (G.pagerank(vertices, links), G.pagerank_converged(vertices, links)):
         assert got.count() == 301
     assert {r.id: round(r.pagerank, 9) for r in G.pagerank(vertices, links).collect()} == {k: round(x, 9) for k, x in want.items()}
+
+
+def test_users_are_numbered_while_they_are_ranked(spark, monkeypatch):
+    types = []
+    monkeypatch.setattr(G, "pagerank", lambda members, inside, *_: types.extend(members.dtypes + inside.dtypes) or members.withColumn("pagerank", F.lit(1.0)))
+    assert dict(P.pagerank_largest_component(spark, data_root("sf0.001")).dtypes) == {"id": "string", "pagerank": "double"}
+    assert types == [("id", "bigint"), ("src", "bigint"), ("dst", "bigint")]
