@@ -9,19 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.operators.dedup import last_per_key
 from revlens.sources import schemas, snapshots
 from revlens.sources.ingest import quarantined_reviews, valid_reviews
 from revlens.sources.upserts import upsert_latest
 
-STATE = T.StructType([T.StructField("loaded_id", T.StringType())])
-
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Documents landing as Parquet files in ``source``, oldest file first."""
@@ -36,27 +33,29 @@ def run_until_caught_up(writer, checkpoint: str):
         raise query.exception()
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a review_id once, with its smallest-_id valid row; later rows of an emitted id are dropped."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest-_id row of each review_id among the rows of one partition."""
+    found = list(batches)
+    if not found:
         return
-    first = rows.loc[[rows["loaded_id"].idxmin()]]
-    state.update((first["loaded_id"].iloc[0],))
-    yield first
+    rows = pa.Table.from_batches(found).sort_by("loaded_id")
+    rows = rows.append_column("place", pa.array(range(rows.num_rows), pa.int64()))
+    first = rows.group_by("review_id").aggregate([("place", "min")])["place_min"]
+    yield from rows.take(first).drop_columns("place").to_batches()
 
 
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, quarantine: str) -> DataFrame:
     """Append each review once, at its first valid arrival; invalid rows go to ``quarantine``.
 
-    The per-review_id state (the emitted document id) lives in the checkpointed state store, so a restart
-    neither re-emits nor loses rows, and the file sink's commit log makes the append exactly-once.
+    Each micro-batch is first cut to one row per review_id, its smallest _id; Spark's streaming deduplication then
+    drops the ids emitted before. Those ids live in the checkpointed state store, so a restart neither re-emits nor
+    loses rows, and the file sink's commit log makes the append exactly-once.
     """
     raw = read_stream(spark, source, schemas.REVIEW)
     run_until_caught_up(quarantined_reviews(raw).writeStream.format("parquet").option("path", quarantine),
          f"{checkpoint}/quarantine")
-    emitted = valid_reviews(raw).groupBy("review_id").applyInPandasWithState(
-        _first_arrival, schemas.CLEAN_REVIEW, STATE, "append", GroupStateTimeout.NoTimeout)
+    arrivals = valid_reviews(raw).select(*schemas.CLEAN_REVIEW.fieldNames()).repartition("review_id")
+    emitted = arrivals.mapInArrow(_first_arrivals, schemas.CLEAN_REVIEW).dropDuplicates(["review_id"])
     run_until_caught_up(emitted.writeStream.format("parquet").outputMode("append").option("path", sink), f"{checkpoint}/dedup")
     return spark.read.schema(schemas.CLEAN_REVIEW).parquet(sink)
 
