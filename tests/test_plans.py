@@ -59,3 +59,15 @@ def test_a_review_stays_one_row_while_its_words_are_looked_up(spark):
 @pytest.mark.parametrize("job", [text.term_vocabulary, text.term_counts], ids=lambda f: f.__name__)
 def test_terms_are_counted_within_their_review(spark, job):
     assert not re.search(r"Keys \[2\]: \[review_id#\d+, term", plan_of(job(spark, data_root("sf0.001"))))
+
+
+def test_ranking_matches_each_end_of_a_link_with_the_vertices_once(spark, monkeypatch):
+    joins, store = [], graph.checkpoint
+
+    def counted(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df)
+
+    monkeypatch.setattr(graph, "checkpoint", counted)
+    graph.pagerank_largest_component(spark, data_root("sf0.001"))
+    assert joins[1] == 2
