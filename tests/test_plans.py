@@ -71,3 +71,15 @@ def test_ranking_matches_each_end_of_a_link_with_the_vertices_once(spark, monkey
     monkeypatch.setattr(graph, "checkpoint", counted)
     graph.pagerank_largest_component(spark, data_root("sf0.001"))
     assert joins[1] == 2
+
+
+def test_ranking_looks_for_one_end_of_a_link_in_the_largest_component(spark, monkeypatch):
+    joins, rank = [], graph.G.pagerank
+
+    def counted(members, links, *settings):
+        joins.append(links._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return rank(members, links, *settings)
+
+    monkeypatch.setattr(graph.G, "pagerank", counted)
+    graph.pagerank_largest_component(spark, data_root("sf0.001"))
+    assert joins == [1]
