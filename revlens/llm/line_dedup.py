@@ -52,7 +52,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
                   .groupBy(F.col("key").alias("hit")).agg(F.collect_set("pos").alias("drop")))
     parts = text_lines(F.col("text"))
     kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("drop", i)), "\n")
-    return rows.join(drop, F.col("key") == F.col("hit"), "left").select(
+    # The places to drop grow with the texts, so they are dealt out with them and never broadcast, however few a small corpus has.
+    return rows.join(drop.hint("merge"), F.col("key") == F.col("hit"), "left").select(
         "row", F.when(F.col("drop").isNull(), F.col("text")).otherwise(kept).alias("kept"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("drop"), F.lit(0)).cast("bigint").alias("n_removed"))

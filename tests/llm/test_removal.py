@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 
 from revlens.llm import decontamination, line_dedup, substring_dedup, suffix_dedup
 
+from tests.test_plans import plan_of
+
 from .rows import documents, odd_rows, sentences
 
 
@@ -87,6 +89,12 @@ def test_short_lines_of_many_sites_stay_once(spark):
     assert all(got[k] == f"{sentences(k, 9)}\n\n\nshop {k % 5}" for k in range(1, 20))
 
 
+def test_places_of_removed_lines_are_not_broadcast(spark):
+    rows = [(k, f"{sentences(k, 9)}\nAll rights reserved.", "en", f"s{k}.example") for k in range(20)]
+    plan = plan_of(line_dedup.drop_boilerplate(documents(spark, rows)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def item_table(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
